@@ -79,7 +79,7 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def mark_late(rows: DataFrame, delay_hours: int = 48, event: str = "published_at",
-              arrival: str = "fetched_at") -> DataFrame:
+              arrival: str = "fetched_at", earlier_max=None) -> DataFrame:
     """Add ``late`` and ``watermark_base`` by the streaming watermark rule.
 
     A row is late when its event time is more than ``delay_hours`` before the
@@ -87,6 +87,8 @@ def mark_late(rows: DataFrame, delay_hours: int = 48, event: str = "published_at
     maximum over arrival order is built in three levels so that no window holds
     more than one second of distinct arrival times, one hour of seconds, or the
     list of hours: distinct arrival times -> per second -> per hour.
+    ``earlier_max`` is the greatest event time of rows that arrived before all of
+    ``rows`` (a streaming job's state), or None.
     """
     us = F.unix_micros(F.col(arrival))
     per_arrival = (
@@ -110,7 +112,8 @@ def mark_late(rows: DataFrame, delay_hours: int = 48, event: str = "published_at
 
     prior = (
         per_arrival.join(per_second, "_sec").join(per_hour, "_hour")
-        .select(arrival, F.greatest("_p_sec", "_p_hour", "_p_all").alias("watermark_base"))
+        .select(arrival, F.greatest("_p_sec", "_p_hour", "_p_all", F.lit(earlier_max).cast("timestamp"))
+                .alias("watermark_base"))
     )
     limit = F.expr(f"INTERVAL {int(delay_hours)} HOURS")
     return rows.join(prior, arrival).withColumn(
