@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halyard.functions.text import trim_ws
+from halyard.operators.joins import small_side
 
 # An optional sign, digits with an optional point (at least one digit), an
 # optional exponent.
@@ -64,8 +65,13 @@ def dataset_widths(checked: DataFrame) -> DataFrame:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every distinct line with its ``reason`` (null for a valid point)."""
-    checked = checked_lines(lines)
-    widths = dataset_widths(checked)
+    return classify_checked(checked_lines(lines))
+
+
+def classify_checked(checked: DataFrame) -> DataFrame:
+    """``classify_lines`` from the output of ``checked_lines`` (for example a stored copy,
+    so that the lines are parsed once for both the widths and the final check)."""
+    widths = small_side(dataset_widths(checked))
     j = checked.join(widths, "dataset", "left")
     reason = F.coalesce(
         F.col("_fail"), F.when(F.col("n_fields") != F.col("width"), F.lit("width")))

@@ -84,3 +84,14 @@ def ship_code(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def materialize(spark: SparkSession, df, name: str):
+    """Write ``df`` once to a new folder under the work folder and read it back.
+
+    Used where a result feeds several later steps: it is computed once, its
+    lineage is cut, and a lost executor re-reads the files instead of recomputing.
+    """
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
