@@ -58,7 +58,7 @@ def select_top(ranked: DataFrame) -> DataFrame:
 
 def select_random(ranked: DataFrame, seed: int, round_no: Column) -> DataFrame:
     """Exactly ``k`` distinct individuals per island, uniformly, in random slot order."""
-    d = dr.draw(seed, dr.SELECT, F.col("run_id"), round_no, F.col("island"), F.col("ind_id"), 0)
+    d = dr.draw(seed, dr.SELECT, F.col("run_id"), F.col("island"), F.col("ind_id"), round_no)
     w = Window.partitionBy(*ISLAND).orderBy(d, F.col("ind_id"))
     picked = ranked.withColumn("slot", (F.row_number().over(w) - 1).cast("int"))
     return picked.where(F.col("slot") < F.col("k"))
@@ -99,7 +99,7 @@ def crossover(pairs: DataFrame, seed: int, round_no: Column) -> DataFrame:
     Unpaired slots pass through with ``cut`` null.
     """
     length = F.size("genes")
-    cut = F.pmod(dr.draw(seed, dr.CUT, F.col("run_id"), round_no, F.col("island"), F.col("pair"), 0),
+    cut = F.pmod(dr.draw(seed, dr.CUT, F.col("run_id"), F.col("island"), F.col("pair"), round_no),
                  length.cast("long")).cast("int")
     paired = F.col("mate_slot").isNotNull()
     cut = F.when(paired, cut)
@@ -115,8 +115,8 @@ def mutate_one_point(children: DataFrame, seed: int, round_no: Column, mut_prob:
     """On ``one_point`` islands, flip one uniformly drawn position of each crossed child
     with probability ``1 - mut_prob`` (mutation happens when a uniform draw is at least
     ``mut_prob``). Pass-through rows and ``none`` islands are unchanged."""
-    hit = dr.uniform(seed, dr.MUTATE_HIT, F.col("run_id"), round_no, F.col("island"), F.col("slot"), 0) >= mut_prob
-    pos = F.pmod(dr.draw(seed, dr.MUTATE_POS, F.col("run_id"), round_no, F.col("island"), F.col("slot"), 0),
+    hit = dr.uniform(seed, dr.MUTATE_HIT, F.col("run_id"), F.col("island"), F.col("slot"), round_no) >= mut_prob
+    pos = F.pmod(dr.draw(seed, dr.MUTATE_POS, F.col("run_id"), F.col("island"), F.col("slot"), round_no),
                  F.size("genes").cast("long")).cast("int")
     active = (mutation_of(F.col("island")) == "one_point") & F.col("cut").isNotNull() & hit
     flipped = F.when(active, pos)
@@ -164,7 +164,7 @@ def _replace(incumbents, children, order, seed=None, round_no=None) -> DataFrame
     if seed is None:
         key = [order, F.col("ind_id")]
     else:
-        key = [dr.draw(seed, dr.REPLACE, F.col("run_id"), round_no, F.col("island"), F.col("ind_id"), 0),
+        key = [dr.draw(seed, dr.REPLACE, F.col("run_id"), F.col("island"), F.col("ind_id"), round_no),
                F.col("ind_id")]
     inc = inc.withColumn("_pos", F.row_number().over(w.orderBy(*key)))
     kept = inc.where((F.col("_m") > F.col("_n")) | (F.col("_pos") <= F.col("_n") - F.col("_m")))

@@ -216,8 +216,8 @@ def random_knapsack_items(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(F.array().cast("array<int>"))).alias("item_id"))
     return items.select(
         "run_id", F.col("item_id").cast("int"),
-        (dr.uniform(SEED, dr.ITEM_VALUE, F.col("run_id"), 0, 0, F.col("item_id"), 0) * 100).alias("value"),
-        (dr.uniform(SEED, dr.ITEM_WEIGHT, F.col("run_id"), 0, 0, F.col("item_id"), 0) * 10).alias("weight"),
+        (dr.uniform(SEED, dr.ITEM_VALUE, F.col("run_id"), F.col("item_id")) * 100).alias("value"),
+        (dr.uniform(SEED, dr.ITEM_WEIGHT, F.col("run_id"), F.col("item_id")) * 10).alias("weight"),
     )
 
 
