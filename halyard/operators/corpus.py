@@ -21,16 +21,23 @@ CURRENT_COLUMNS = DELIVERY_COLUMNS + ["n_deliveries", "first_fetched_at"]
 _PRIORITY = ["revision", "fetched_at", "text", "feed", "lang", "published_at"]
 
 
-def _merge(rows: DataFrame) -> DataFrame:
-    """Collapse rows carrying partial counts into one current row per doc_id."""
+def _merge(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Collapse rows carrying partial counts into one current row per doc_id.
+
+    ``columns`` limits the delivery columns carried (the ordering fields revision,
+    fetched_at and text always take part); rows equal in (doc_id, revision) are
+    copies, so the other columns never decide which row wins and may be pruned.
+    """
+    wanted = [c for c in DELIVERY_COLUMNS if c != "doc_id" and (columns is None or c in columns)]
+    priority = [c for c in _PRIORITY if c in ("revision", "fetched_at", "text") or c in wanted]
     agg = rows.groupBy("doc_id").agg(
-        F.max(F.struct(*_PRIORITY)).alias("cur"),
+        F.max(F.struct(*priority)).alias("cur"),
         F.sum("n_deliveries").alias("n_deliveries"),
         F.min("first_fetched_at").alias("first_fetched_at"),
     )
     return agg.select(
         "doc_id",
-        *[F.col(f"cur.{c}").alias(c) for c in DELIVERY_COLUMNS if c != "doc_id"],
+        *[F.col(f"cur.{c}").alias(c) for c in wanted],
         F.col("n_deliveries").cast("long").alias("n_deliveries"),
         "first_fetched_at",
     )
@@ -45,15 +52,16 @@ def as_partial(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def current_documents(deliveries: DataFrame) -> DataFrame:
+def current_documents(deliveries: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per doc_id holding its highest revision (upsert semantics).
 
     A single hash-partitioned aggregate on doc_id with map-side combining: exact
     repeats and older revisions are dropped before the shuffle where they share a
     partition. The output is partitioned by doc_id, which every later per-document
-    and per-sentence step reuses without another shuffle.
+    and per-sentence step reuses without another shuffle. ``columns`` keeps only
+    those delivery columns, so the scan reads no more than the caller needs.
     """
-    return _merge(as_partial(deliveries))
+    return _merge(as_partial(deliveries), columns)
 
 
 def upsert_current(spark: SparkSession, deliveries: DataFrame, table_dir: str, batch_id: int) -> str:

@@ -24,8 +24,9 @@ def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "corpus_docs")
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return corp.current_documents(_deliveries(spark, data_dir))
+def _current(spark: SparkSession, data_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    cols = None if columns is None else ["text", *columns]
+    return corp.current_documents(_deliveries(spark, data_dir), cols)
 
 
 def _lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def _lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sentences(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    return seg.sentence_rows(_current(spark, data_dir), keep=keep)
+    return seg.sentence_rows(_current(spark, data_dir, keep), keep=keep)
 
 
 def _tokens(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -91,7 +92,7 @@ def doc_sentiment_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, data_dir: str, keep: tuple[str, ...]) -> DataFrame:
-    docs = _current(spark, data_dir)
+    docs = _current(spark, data_dir, keep)
     tokens = seg.token_rows(seg.sentence_rows(docs))
     classes = senti.sentence_sentiment(tokens, _lexicon(spark, data_dir))
     return senti.sentiment_report(docs, classes, keep=keep)
@@ -114,7 +115,7 @@ def documents_sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def markup_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current documents with markup stripped and tokens rejoined by single spaces."""
-    return seg.markup_clean(_current(spark, data_dir))
+    return seg.markup_clean(_current(spark, data_dir, ()))
 
 
 def page_markup_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +195,7 @@ def distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def doc_length_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, p90 and p99 of document length in tokens per feed."""
-    lengths = seg.document_token_counts(_current(spark, data_dir), keep=("feed",))
+    lengths = seg.document_token_counts(_current(spark, data_dir, ("feed",)), keep=("feed",))
     q = F.percentile_approx("n_tokens", [0.5, 0.9, 0.99], 10_000)
     return lengths.groupBy("feed").agg(F.count(F.lit(1)).alias("n_docs"), q.alias("_q")).select(
         "feed", "n_docs",
