@@ -61,7 +61,10 @@ def current_documents(deliveries: DataFrame, columns: list[str] | None = None) -
     and per-sentence step reuses without another shuffle. ``columns`` keeps only
     those delivery columns, so the scan reads no more than the caller needs.
     """
-    return _merge(as_partial(deliveries), columns)
+    # doc_id is never null; stating it lets every branch over the same deliveries
+    # share one scan and shuffle (joins on doc_id would otherwise add the filter to
+    # one branch only and defeat exchange reuse).
+    return _merge(as_partial(deliveries.where(F.col("doc_id").isNotNull())), columns)
 
 
 def upsert_current(spark: SparkSession, deliveries: DataFrame, table_dir: str, batch_id: int) -> str:
