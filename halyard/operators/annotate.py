@@ -78,8 +78,9 @@ def gazetteer_matches(sentences: DataFrame, gazetteer: DataFrame, max_len: int)
     token array and exploded as small structs, so the array is never copied per
     row; the gazetteer side is broadcast after a size check.
     """
-    norms = F.transform(tokenize(F.col("sentence")), lambda w: normalize_word(w))
-    s = sentences.select("doc_id", "sent_num", norms.alias("norms"))
+    words = tokenize(F.col("sentence"))
+    s = sentences.select("doc_id", "sent_num", words.alias("words")).select(
+        "doc_id", "sent_num", "words", F.transform("words", lambda w: normalize_word(w)).alias("norms"))
     grams = F.flatten(F.transform(
         F.sequence(F.lit(0), F.size("norms") - 1),
         lambda i: F.transform(
@@ -90,25 +91,37 @@ def gazetteer_matches(sentences: DataFrame, gazetteer: DataFrame, max_len: int)
             ),
         ),
     ))
-    cands = s.where(F.size("norms") > 0).select("doc_id", "sent_num", F.explode(grams).alias("g")).select(
-        "doc_id", "sent_num", "g.start", "g.n_tok", "g.key")
+    cands = s.where(F.size("norms") > 0).select(
+        "doc_id", "sent_num", "words", F.explode(grams).alias("g")).select(
+        "doc_id", "sent_num", "words", "g.start", "g.n_tok", "g.key")
     return cands.join(small_side(gazetteer), ["key", "n_tok"]).select(
-        "doc_id", "sent_num", F.col("start").cast("int").alias("start"), "n_tok", "entity")
+        "doc_id", "sent_num", F.col("start").cast("int").alias("start"), "n_tok", "entity",
+        F.slice("words", F.col("start"), F.col("n_tok")).alias("match_words"))
 
 
-def entity_tags(tokens: DataFrame, matches: DataFrame) -> DataFrame:
-    """Every token with ``entity`` and ``match_start``.
+def covered_tokens(matches: DataFrame) -> DataFrame:
+    """Each token covered by a match, with the first-ranked match covering it.
 
-    A token takes the first-ranked match covering it (more tokens first, then the
-    earlier start, then the entity name). Uncovered tokens: only digits NUMBER,
-    a month name DATE, else O.
+    Matches rank by more tokens first, then the earlier start, then the entity
+    name. Output: ``doc_id, sent_num, tok_idx, word, entity, match_start``.
     """
     covered = matches.select(
         "doc_id", "sent_num",
-        F.explode(F.sequence(F.col("start"), F.col("start") + F.col("n_tok") - 1)).alias("tok_idx"),
+        F.posexplode("match_words").alias("_off", "word"),
         F.struct((-F.col("n_tok")).alias("neg_len"), F.col("start"), F.col("entity")).alias("rank"),
-    )
-    best = covered.groupBy(*TOKEN_KEY).agg(F.min("rank").alias("best"))
+    ).withColumn("tok_idx", (F.col("rank.start") + F.col("_off")).cast("int"))
+    best = covered.groupBy(*TOKEN_KEY).agg(F.min(F.struct("rank", "word")).alias("best"))
+    return best.select(*TOKEN_KEY, F.col("best.word").alias("word"), F.col("best.rank.entity").alias("entity"),
+                       F.col("best.rank.start").cast("int").alias("match_start"))
+
+
+def entity_tags(tokens: DataFrame, matches: DataFrame) -> DataFrame:
+    """Every token with ``entity`` and ``match_start``.
+
+    A token takes the first-ranked match covering it (``covered_tokens``).
+    Uncovered tokens: only digits NUMBER, a month name DATE, else O.
+    """
+    best = covered_tokens(matches).select(*TOKEN_KEY, F.col("entity").alias("_e"), "match_start")
     t = tokens.join(best, TOKEN_KEY, "left")
     fallback = (
         F.when(F.col("word").rlike(r"^\p{Nd}+$"), F.lit("NUMBER"))
@@ -117,8 +130,8 @@ def entity_tags(tokens: DataFrame, matches: DataFrame) -> DataFrame:
     )
     return t.select(
         *[c for c in tokens.columns],
-        F.coalesce(F.col("best.entity"), fallback).alias("entity"),
-        F.col("best.start").cast("int").alias("match_start"),
+        F.coalesce(F.col("_e"), fallback).alias("entity"),
+        "match_start",
     )
 
 

@@ -37,14 +37,23 @@ def _lemmatized(spark: SparkSession, data_dir: str, sentences: DataFrame | None
     return ann.lemmas(_tagged(spark, data_dir, sentences), _word_forms(spark, data_dir))
 
 
+def _matches(spark: SparkSession, data_dir: str, sentences: DataFrame) -> DataFrame:
+    gaz = _gazetteer(spark, data_dir)
+    longest = gaz.agg(F.max("n_tok")).first()[0] or 1
+    return ann.gazetteer_matches(sentences, gaz, int(longest))
+
+
 def _entity_tagged(spark: SparkSession, data_dir: str, tokens: DataFrame | None = None,
                    sentences: DataFrame | None = None) -> DataFrame:
     sentences = _sentences(spark, data_dir) if sentences is None else sentences
     tokens = seg.token_rows(sentences) if tokens is None else tokens
-    gaz = _gazetteer(spark, data_dir)
-    longest = gaz.agg(F.max("n_tok")).first()[0] or 1
-    matches = ann.gazetteer_matches(sentences, gaz, int(longest))
-    return ann.entity_tags(tokens, matches)
+    return ann.entity_tags(tokens, _matches(spark, data_dir, sentences))
+
+
+def _mentions(spark: SparkSession, data_dir: str, sentences: DataFrame | None = None) -> DataFrame:
+    """Mentions straight from the matched tokens (uncovered tokens never form one)."""
+    sentences = _sentences(spark, data_dir) if sentences is None else sentences
+    return ann.entity_mentions(ann.covered_tokens(_matches(spark, data_dir, sentences)))
 
 
 def pos_lexicon_learn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +84,7 @@ def entity_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gazetteer entity mention as a token range."""
-    return ann.entity_mentions(_entity_tagged(spark, data_dir))
+    return _mentions(spark, data_dir)
 
 
 def entity_mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +101,7 @@ def entity_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean sentence class of the sentences that mention each entity."""
     sentences = _sentences(spark, data_dir)
     tokens = seg.token_rows(sentences)
-    mentions = ann.entity_mentions(_entity_tagged(spark, data_dir, tokens, sentences))
+    mentions = _mentions(spark, data_dir, sentences)
     classes = senti.sentence_sentiment(tokens, _lexicon(spark, data_dir))
     per_sentence = mentions.select("norm", "entity", "doc_id", "sent_num").distinct()
     j = per_sentence.join(classes, ["doc_id", "sent_num"])
