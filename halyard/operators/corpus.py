@@ -155,7 +155,11 @@ def delivery_audit(deliveries: DataFrame, delay_hours: int = 48) -> DataFrame:
 
 def late_delivery_report(deliveries: DataFrame, delay_hours: int = 48) -> DataFrame:
     """Per feed: distinct rows, late rows, the longest late delay and the late share."""
-    d = mark_late(deliveries.distinct(), delay_hours)
+    return late_report_from_marked(mark_late(deliveries.distinct(), delay_hours))
+
+
+def late_report_from_marked(d: DataFrame) -> DataFrame:
+    """``late_delivery_report`` from distinct rows already carrying ``late``."""
     delay_h = (F.unix_micros("fetched_at") - F.unix_micros("published_at")) / F.lit(3_600_000_000.0)
     return d.groupBy("feed").agg(
         F.count(F.lit(1)).alias("n_rows"),

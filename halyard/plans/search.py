@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from halyard.operators import evolve as ev
 from halyard.operators import knapsack as ks
 from halyard.operators import population as popops
 from halyard.session import scratch_path
+from halyard.plans.sinks import job_folder, write_table
 from halyard.sources import read_table
 
 # Seed of every random draw made by the search queries.
@@ -41,9 +44,16 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
     return ks.score(_checked_snapshots(spark, data_dir).where(F.col("reason").isNull()))
 
 
-def run_config_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed search settings of every usable run, with the reference's defaults."""
-    return _runs(spark, data_dir)
+def run_config_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed search settings of every usable run, with the reference's defaults.
+
+    Runs that cannot be used go to the quarantine table ``out_dir/run_rejects``
+    with the first offending key and its value.
+    """
+    folder = job_folder(spark, out_dir, "run-configs")
+    parsed = write_table(spark, _parsed_runs(spark, data_dir), folder, "parsed_runs")
+    write_table(spark, ks.rejected_runs(parsed), folder, "run_rejects")
+    return ks.valid_runs(parsed)
 
 
 def run_config_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +61,16 @@ def run_config_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return ks.rejected_runs(_parsed_runs(spark, data_dir))
 
 
-def knapsack_problems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid knapsack problems with their item values and weights as ordered vectors."""
-    return _problems(spark, data_dir)
+def knapsack_problems(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid knapsack problems with their item values and weights as ordered vectors.
+
+    Invalid problems go to the quarantine table ``out_dir/problem_rejects``.
+    """
+    folder = job_folder(spark, out_dir, "problems")
+    checked = write_table(spark, _checked_problems(spark, data_dir), folder, "checked_problems")
+    write_table(spark, checked.where(F.col("reason").isNotNull()).select("problem_id", "n_items", "reason"),
+                folder, "problem_rejects")
+    return ks.valid_problems(checked)
 
 
 def knapsack_problem_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +79,17 @@ def knapsack_problem_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
         "problem_id", "n_items", "reason")
 
 
-def knapsack_fitness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every scorable saved individual with total weight, total value, fitness, feasibility."""
-    return _scored(spark, data_dir).select(
+def knapsack_fitness(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every scorable saved individual with total weight, total value, fitness, feasibility.
+
+    Unscorable snapshot rows go to the quarantine table ``out_dir/snapshot_rejects``.
+    """
+    folder = job_folder(spark, out_dir, "fitness")
+    checked = write_table(spark, _checked_snapshots(spark, data_dir), folder, "checked_snapshots")
+    write_table(spark, checked.where(F.col("reason").isNotNull()).select(
+        "run_id", "generation", "island", "ind_id", "reason", F.size("genes").alias("genes_length")),
+        folder, "snapshot_rejects")
+    return ks.score(checked.where(F.col("reason").isNull())).select(
         "run_id", "generation", "island", "ind_id", "total_weight", "total_value", "fitness", "feasible")
 
 
@@ -235,10 +260,20 @@ def _winners(final: DataFrame, runs: DataFrame) -> DataFrame:
                        (F.col("total_weight") <= F.col("max_weight")).alias("feasible"))
 
 
-def knapsack_island_search(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """The whole search job: evolve every valid run's islands and report each island's best."""
-    runs = _search_runs(spark, data_dir)
-    return _winners(_final_population(spark, runs, table_dir), runs)
+def knapsack_island_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole search job: evolve every valid run's islands and report each island's best.
+
+    Under ``out_dir`` it writes the run and problem quarantines (``run_rejects``,
+    ``problem_rejects``), the saved populations of every block of rounds
+    (``populations``; a rerun with the same folder resumes from the last one) and
+    the winners table (``winners``), which is returned.
+    """
+    folder = job_folder(spark, out_dir, "island-search")
+    runs = run_config_parse(spark, data_dir, folder)
+    problems = knapsack_problems(spark, data_dir, folder)
+    search_runs = ks.run_problems(runs, problems)
+    final = _final_population(spark, search_runs, os.path.join(folder, "populations"))
+    return write_table(spark, _winners(final, search_runs), folder, "winners")
 
 
 def evolve_population(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:

@@ -7,6 +7,8 @@ tokens) with the operators of ``halyard.operators``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from halyard.operators import corpus as corp
 from halyard.operators import segment as seg
 from halyard.operators import sentiment as senti
 from halyard.operators.lexicon import normalize_lexicon
+from halyard.plans.sinks import job_folder, write_table
 from halyard.sources import read_table
 
 TOP_WORDS = 20
@@ -41,24 +44,47 @@ def _tokens(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> D
     return seg.token_rows(_sentences(spark, data_dir, keep), keep=keep)
 
 
-def corpus_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per document: the highest revision, with delivery counts."""
-    return _current(spark, data_dir)
+def corpus_current(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   batch_id: int = 1) -> DataFrame:
+    """One current row per document: the highest revision, with delivery counts.
+
+    The deliveries are merged (upsert by doc_id) into the current-documents table
+    under ``out_dir/current`` as batch ``batch_id``; rerunning a committed batch
+    leaves the table as it is.
+    """
+    folder = os.path.join(job_folder(spark, out_dir, "corpus"), "current")
+    corp.upsert_current(spark, _deliveries(spark, data_dir), folder, batch_id)
+    return corp.read_current(spark, folder)
+
 
+def corpus_delivery_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each distinct delivery with its copies, status (blank/out_of_order/ok) and lateness.
 
-def corpus_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct delivery with its copies, status (blank/out_of_order/ok) and lateness."""
-    return corp.delivery_audit(_deliveries(spark, data_dir))
+    Blank and out-of-order deliveries are written to the quarantine table
+    ``out_dir/delivery_quarantine``.
+    """
+    audit = corp.delivery_audit(_deliveries(spark, data_dir))
+    folder = job_folder(spark, out_dir, "delivery-audit")
+    stored = write_table(spark, audit, folder, "delivery_audit")
+    write_table(spark, stored.where(F.col("status") != "ok"), folder, "delivery_quarantine")
+    return stored
 
 
 def delivery_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blank and out-of-order deliveries, the rows a loader should set aside."""
-    return corpus_delivery_audit(spark, data_dir).where(F.col("status") != "ok")
+    return corp.delivery_audit(_deliveries(spark, data_dir)).where(F.col("status") != "ok")
 
 
-def late_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed: distinct rows, late rows under the 48-hour watermark, longest delay, share."""
-    return corp.late_delivery_report(_deliveries(spark, data_dir))
+def late_delivery_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per feed: distinct rows, late rows under the 48-hour watermark, longest delay, share.
+
+    The late rows themselves are written to the quarantine table ``out_dir/late_rows``.
+    """
+    marked = corp.mark_late(_deliveries(spark, data_dir).distinct())
+    folder = job_folder(spark, out_dir, "late-deliveries")
+    stored = write_table(spark, marked, folder, "marked_deliveries")
+    write_table(spark, stored.where("late").drop("late"), folder, "late_rows")
+    return corp.late_report_from_marked(stored)
 
 
 def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,10 +124,15 @@ def _report(spark: SparkSession, data_dir: str, keep: tuple[str, ...]) -> DataFr
     return senti.sentiment_report(docs, classes, keep=keep)
 
 
-def document_sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole text job: every current document with sentence count, mean class and label."""
+def document_sentiment_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole text job: every current document with sentence count, mean class and label.
+
+    Deliveries are merged into current revisions, scored, and the report is written
+    as the table ``out_dir/report`` (one row per doc_id), which is returned.
+    """
     r = _report(spark, data_dir, keep=("text",))
-    return r.select("doc_id", "text", "n_sentences", "sentiment_avg", "sentiment")
+    report = r.select("doc_id", "text", "n_sentences", "sentiment_avg", "sentiment")
+    return write_table(spark, report, job_folder(spark, out_dir, "sentiment-report"), "report")
 
 
 def documents_sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
