@@ -11,6 +11,7 @@ from halyard.functions import draws as dr
 from halyard.operators import evolve as ev
 from halyard.operators import knapsack as ks
 from halyard.operators import population as popops
+from halyard.operators.joins import small_side
 from halyard.session import scratch_path
 from halyard.plans.sinks import job_folder, write_table
 from halyard.sources import read_table
@@ -124,12 +125,21 @@ def population_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.select("run_id", "generation", "island", "ind_id", "fitness", F.col("rank").cast("int"), "n")
 
 
+def _generation_bounds(scored: DataFrame) -> DataFrame:
+    """Greatest and smallest scored generation per run: one small row per run, made by
+    a partial aggregate, so a run with very many saved rows never sits in one task."""
+    return small_side(scored.groupBy("run_id").agg(
+        F.max("generation").alias("_g_hi"), F.min("generation").alias("_g_lo")))
+
+
+def _at_latest(scored: DataFrame) -> DataFrame:
+    bounds = _generation_bounds(scored)
+    return scored.join(bounds, "run_id").where(F.col("generation") == F.col("_g_hi")).drop("_g_hi", "_g_lo")
+
+
 def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked latest population of every island, with ``k`` and the run's settings."""
-    s = _scored(spark, data_dir)
-    s = s.withColumn("_g", F.max("generation").over(Window.partitionBy("run_id"))).where(
-        F.col("generation") == F.col("_g")).drop("_g")
-    r = popops.rank(s)
+    r = popops.rank(_at_latest(_scored(spark, data_dir)))
     return r.withColumn("k", popops.parent_count(F.col("n"), F.col("selection_percentage")))
 
 
@@ -193,9 +203,7 @@ def mutate_one_point(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replacement_inputs(spark: SparkSession, data_dir: str):
     s = _scored(spark, data_dir)
-    per_run = Window.partitionBy("run_id")
-    s = s.withColumn("_g_hi", F.max("generation").over(per_run)).withColumn(
-        "_g_lo", F.min("generation").over(per_run)).where(F.col("_g_hi") > F.col("_g_lo"))
+    s = s.join(_generation_bounds(s), "run_id").where(F.col("_g_hi") > F.col("_g_lo"))
     latest = popops.rank(s.where(F.col("generation") == F.col("_g_hi"))).withColumn(
         "k", popops.parent_count(F.col("n"), F.col("selection_percentage")))
     ks_per_island = latest.select("run_id", "island", "k").distinct()
@@ -311,9 +319,7 @@ def part_knapsack_search(spark: SparkSession, data_dir: str, n_items: int = 12,
 
 def search_resume(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Restart runs from their latest saved generation and finish the remaining rounds."""
-    scored = _scored(spark, data_dir)
-    scored = scored.withColumn("_g", F.max("generation").over(Window.partitionBy("run_id"))).where(
-        F.col("generation") == F.col("_g"))
+    scored = _at_latest(_scored(spark, data_dir))
     start = scored.select(*ev.POP_COLUMNS, F.col("generation").alias("round_done"))
     runs = _search_runs(spark, data_dir).join(start.select("run_id").distinct(), "run_id", "left_semi")
     settings = ev.island_settings(runs)
