@@ -12,9 +12,12 @@ BROADCAST_ROW_LIMIT = 200_000
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only when it is proven to hold at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned
-    unhinted, so the join falls back to a shuffle (and AQE may still convert it
-    at run time when the real size turns out small).
+    The check reads at most ``max_rows + 1`` rows, so it is meant for lookup lists
+    that are cheap to produce (word lists, per-data-set models). A larger side is
+    returned unhinted, so the join falls back to a shuffle (and adaptive execution
+    may still convert it at run time when the real size turns out small).
+    Aggregates derived from big tables are left to adaptive execution instead, so
+    that their lineage is not computed once more just for the check.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -11,7 +11,6 @@ from halyard.functions import draws as dr
 from halyard.operators import evolve as ev
 from halyard.operators import knapsack as ks
 from halyard.operators import population as popops
-from halyard.operators.joins import small_side
 from halyard.session import scratch_path
 from halyard.plans.sinks import job_folder, write_table
 from halyard.sources import read_table
@@ -86,11 +85,15 @@ def knapsack_fitness(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Unscorable snapshot rows go to the quarantine table ``out_dir/snapshot_rejects``.
     """
     folder = job_folder(spark, out_dir, "fitness")
-    checked = write_table(spark, _checked_snapshots(spark, data_dir), folder, "checked_snapshots")
+    lean = _checked_snapshots(spark, data_dir).select(
+        "run_id", "generation", "island", "ind_id", "genes", "problem_id", "max_weight", "reason")
+    checked = write_table(spark, lean, folder, "checked_snapshots")
     write_table(spark, checked.where(F.col("reason").isNotNull()).select(
         "run_id", "generation", "island", "ind_id", "reason", F.size("genes").alias("genes_length")),
         folder, "snapshot_rejects")
-    return ks.score(checked.where(F.col("reason").isNull())).select(
+    vectors = _problems(spark, data_dir).select("problem_id", "values", "weights")
+    scorable = checked.where(F.col("reason").isNull()).join(vectors, "problem_id")
+    return ks.score(scorable).select(
         "run_id", "generation", "island", "ind_id", "total_weight", "total_value", "fitness", "feasible")
 
 
@@ -128,8 +131,8 @@ def population_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def _generation_bounds(scored: DataFrame) -> DataFrame:
     """Greatest and smallest scored generation per run: one small row per run, made by
     a partial aggregate, so a run with very many saved rows never sits in one task."""
-    return small_side(scored.groupBy("run_id").agg(
-        F.max("generation").alias("_g_hi"), F.min("generation").alias("_g_lo")))
+    return scored.groupBy("run_id").agg(
+        F.max("generation").alias("_g_hi"), F.min("generation").alias("_g_lo"))
 
 
 def _at_latest(scored: DataFrame) -> DataFrame:

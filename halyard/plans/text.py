@@ -16,7 +16,6 @@ from halyard.functions.text import strip_markup, tokenize, utc_date
 from halyard.operators import corpus as corp
 from halyard.operators import segment as seg
 from halyard.operators import sentiment as senti
-from halyard.operators.joins import small_side
 from halyard.operators.lexicon import normalize_lexicon
 from halyard.plans.sinks import job_folder, write_table
 from halyard.sources import read_table
@@ -202,13 +201,13 @@ def _letter_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_frequency_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most frequent words per feed (norms with a letter), with their share."""
     counts = _letter_tokens(spark, data_dir).groupBy("feed", "norm").agg(F.count(F.lit(1)).alias("n"))
-    # The rank filter lets Spark keep only the top rows per feed in each task before
-    # the shuffle by feed; feed totals come from a separate partial aggregate.
+    # The window holds one row per distinct word of a feed (its vocabulary), never
+    # one row per token: the counts are combined map-side before the shuffle.
+    per_feed = Window.partitionBy("feed")
     ranked = counts.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("feed").orderBy(F.col("n").desc(), F.col("norm")))
-    ).where(F.col("rank") <= TOP_WORDS)
-    totals = small_side(counts.groupBy("feed").agg(F.sum("n").alias("_total")))
-    return ranked.join(totals, "feed").select(
+        "rank", F.row_number().over(per_feed.orderBy(F.col("n").desc(), F.col("norm")))
+    ).withColumn("_total", F.sum("n").over(per_feed))
+    return ranked.where(F.col("rank") <= TOP_WORDS).select(
         "feed", F.col("rank").cast("int"), "norm", "n", (F.col("n") / F.col("_total")).alias("share")
     )
 
