@@ -88,15 +88,15 @@ def gazetteer_matches(sentences: DataFrame, gazetteer: DataFrame, max_len: int)
             lambda n: F.struct(
                 (i + 1).alias("start"), n.alias("n_tok"),
                 F.array_join(F.slice("norms", i + 1, n), " ").alias("key"),
+                F.slice("words", i + 1, n).alias("match_words"),
             ),
         ),
     ))
     cands = s.where(F.size("norms") > 0).select(
-        "doc_id", "sent_num", "words", F.explode(grams).alias("g")).select(
-        "doc_id", "sent_num", "words", "g.start", "g.n_tok", "g.key")
+        "doc_id", "sent_num", F.explode(grams).alias("g")).select(
+        "doc_id", "sent_num", "g.start", "g.n_tok", "g.key", "g.match_words")
     return cands.join(small_side(gazetteer), ["key", "n_tok"]).select(
-        "doc_id", "sent_num", F.col("start").cast("int").alias("start"), "n_tok", "entity",
-        F.slice("words", F.col("start"), F.col("n_tok")).alias("match_words"))
+        "doc_id", "sent_num", F.col("start").cast("int").alias("start"), "n_tok", "entity", "match_words")
 
 
 def covered_tokens(matches: DataFrame) -> DataFrame:
