@@ -99,6 +99,40 @@ def gazetteer_matches(sentences: DataFrame, gazetteer: DataFrame, max_len: int)
         "doc_id", "sent_num", F.col("start").cast("int").alias("start"), "n_tok", "entity", "match_words")
 
 
+def gazetteer_matches_from_tokens(tokens: DataFrame, gazetteer: DataFrame, max_len: int) -> DataFrame:
+    """The same matches as ``gazetteer_matches``, from the token table.
+
+    The next ``max_len - 1`` norms and words of every token come from ``lead`` over the
+    sentence (a local sort: tokens are already partitioned by document). Only tokens
+    whose norm starts some phrase (a broadcast semi-join) expand into candidates of
+    1 .. ``max_len`` tokens, which then meet the gazetteer in a broadcast equi-join.
+    """
+    sent = Window.partitionBy("doc_id", "sent_num").orderBy("tok_idx")
+    later = range(1, max_len)
+    t = tokens.select(
+        "doc_id", "sent_num", "tok_idx", "word", "norm",
+        *[F.lead("norm", j).over(sent).alias(f"_n{j}") for j in later],
+        *[F.lead("word", j).over(sent).alias(f"_w{j}") for j in later],
+    )
+    firsts = small_side(gazetteer.select(F.split("key", " ").getItem(0).alias("norm")).distinct())
+    t = t.join(firsts, "norm", "left_semi")
+    options = []
+    for n in range(1, max_len + 1):
+        norms = [F.col("norm")] + [F.col(f"_n{j}") for j in range(1, n)]
+        words = [F.col("word")] + [F.col(f"_w{j}") for j in range(1, n)]
+        present = F.col(f"_n{n - 1}").isNotNull() if n > 1 else F.lit(True)
+        options.append(F.struct(
+            F.lit(n).alias("n_tok"),
+            F.when(present, F.concat_ws(" ", *norms)).alias("key"),
+            F.array(*words).alias("match_words"),
+        ))
+    cands = t.select("doc_id", "sent_num", F.col("tok_idx").alias("start"),
+                     F.explode(F.array(*options)).alias("g")).select(
+        "doc_id", "sent_num", "start", "g.n_tok", "g.key", "g.match_words").where(F.col("key").isNotNull())
+    return cands.join(small_side(gazetteer), ["key", "n_tok"]).select(
+        "doc_id", "sent_num", F.col("start").cast("int").alias("start"), "n_tok", "entity", "match_words")
+
+
 def covered_tokens(matches: DataFrame) -> DataFrame:
     """Each token covered by a match, with the first-ranked match covering it.
 

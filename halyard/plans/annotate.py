@@ -40,7 +40,7 @@ def _lemmatized(spark: SparkSession, data_dir: str, sentences: DataFrame | None
 def _matches(spark: SparkSession, data_dir: str, sentences: DataFrame) -> DataFrame:
     gaz = _gazetteer(spark, data_dir)
     longest = gaz.agg(F.max("n_tok")).first()[0] or 1
-    return ann.gazetteer_matches(sentences, gaz, int(longest))
+    return ann.gazetteer_matches_from_tokens(seg.token_rows(sentences), gaz, int(longest))
 
 
 def _entity_tagged(spark: SparkSession, data_dir: str, tokens: DataFrame | None = None,

@@ -84,3 +84,12 @@ def test_mention_routes_agree(spark, odd):
     old = ann.entity_mentions(ann.entity_tags(seg.token_rows(s), pa._matches(spark, odd, s)))
     new = pa._mentions(spark, odd, s)
     assert sorted(tuple(r) for r in old.collect()) == sorted(tuple(r) for r in new.collect())
+
+
+def test_match_routes_agree(spark, odd):
+    s = _sentences(spark, odd)
+    gaz = pa._gazetteer(spark, odd)
+    longest = gaz.agg(F.max("n_tok")).first()[0]
+    by_arrays = ann.gazetteer_matches(s, gaz, longest)
+    by_leads = ann.gazetteer_matches_from_tokens(seg.token_rows(s), gaz, longest)
+    assert sorted(tuple(r) for r in by_arrays.collect()) == sorted(tuple(r) for r in by_leads.collect())
