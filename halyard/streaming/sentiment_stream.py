@@ -32,7 +32,7 @@ from halyard.sources import SCHEMAS, read_table, versioned
 
 DELAY_HOURS = 48
 # Number of arrival files the table is cut into when it is replayed as a stream.
-DEFAULT_ARRIVAL_FILES = 8
+DEFAULT_ARRIVAL_FILES = 4
 
 KEPT_COLUMNS = ["doc_id", "revision", "feed", "lang", "published_at", "fetched_at", "text", "sentiment_avg"]
 
