@@ -164,6 +164,12 @@ def score(df: DataFrame, genes: str = "genes") -> DataFrame:
     )
 
 
+def custom_fitness(df: DataFrame, objective, genes: str = "genes") -> DataFrame:
+    """Score every row with any objective written as a Column function of the genes
+    (it may also use the row's ``values``, ``weights`` and ``max_weight``)."""
+    return df.withColumn("fitness", objective(F.col(genes)))
+
+
 def run_problems(runs: DataFrame, problems: DataFrame) -> DataFrame:
     """Valid runs joined to their valid problems: settings plus item vectors."""
     return runs.join(problems.select("problem_id", "n_items", "values", "weights"), "problem_id")

@@ -174,12 +174,14 @@ def _replace(incumbents, children, order, seed=None, round_no=None) -> DataFrame
     return _ordered_union(kept.select(*cols), ch.select(*cols))
 
 
-def evolve_round(pop: DataFrame, settings: DataFrame, seed: int, round_no: int) -> DataFrame:
+def evolve_round(pop: DataFrame, settings: DataFrame, seed: int, round_no: int, objective=None) -> DataFrame:
     """One round on every island whose run still has rounds left.
 
     ``pop``: ``run_id, island, ind_id, genes, fitness, total_weight``.
     ``settings``: one row per run with ``rounds, selection_percentage, mut_prob,
     max_weight, values, weights``. Islands of finished runs pass through.
+    ``objective`` (a Column function of the genes) replaces the knapsack fitness of
+    the children; the incumbents must then carry fitness by the same objective.
     """
     r = F.lit(round_no)
     s = settings.select("run_id", "rounds", "selection_percentage", "mut_prob", "max_weight", "values", "weights")
@@ -191,6 +193,8 @@ def evolve_round(pop: DataFrame, settings: DataFrame, seed: int, round_no: int)
     pairs = pair_parents(parents, carry=("genes",))
     children = mutate_one_point(crossover(pairs, seed, r), seed, r, F.col("mut_prob"))
     children = score(children.withColumn("ind_id", (r * F.col("n") + F.col("slot")).cast("long")))
+    if objective is not None:
+        children = children.withColumn("fitness", objective(F.col("genes")))
     cols = ["run_id", "island", "ind_id", "genes", "fitness", "total_weight"]
     kept = replace_elitist(active.select(*cols), children.select(*cols)).select(*cols)
     return kept.unionByName(done.select(*cols))

@@ -166,3 +166,20 @@ def test_resume_after_stop_gives_same_result(spark):
     def rows(df):
         return sorted((r.island, r.ind_id, tuple(r.genes)) for r in df.collect())
     assert rows(whole) == rows(resumed)
+
+
+def test_relational_path_accepts_any_objective(spark):
+    runs = _settings(spark, rounds=3)
+    settings = ev.island_settings(runs)
+
+    def ones(genes):
+        # Count of chosen items, whatever they weigh.
+        return F.aggregate(genes, F.lit(0.0), lambda a, g: a + g.cast("double"))
+
+    init = ks.custom_fitness(ev.init_population(runs, 5), ones).select(*ev.POP_COLUMNS)
+    final = ev.evolve_relational(spark, init, settings, 5, 1, 3, objective=ones)
+    for r in final.collect():
+        assert r.fitness == float(sum(r.genes))
+    best = {r.island: r.fitness for r in ev.best_of_islands(final).collect()}
+    start = {r.island: r.fitness for r in ev.best_of_islands(init).collect()}
+    assert all(best[i] >= start[i] for i in best)
