@@ -228,9 +228,6 @@ def span_tokens(spans: DataFrame, sentences: DataFrame) -> DataFrame:
     )
 
 
-def sentence_positions() -> Window:
-    return Window.partitionBy("doc_id", "sent_num").orderBy("tok_idx")
-
 
 def leave_one_annotator_out(labelled: DataFrame) -> DataFrame:
     """Accuracy per annotator of a tagger learned from all other annotators' tokens.

@@ -9,7 +9,7 @@ from halyard.operators import annotate as ann
 from halyard.operators import lexicon as lx
 from halyard.operators import segment as seg
 from halyard.operators import sentiment as senti
-from halyard.plans.text import _current, _lexicon, _sentences, _tokens
+from halyard.plans.text import _lexicon, _sentences
 from halyard.sources import read_table
 
 # The reference reads the word at position 1 (the second token).

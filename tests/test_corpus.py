@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from halyard.operators import corpus as corp
@@ -10,10 +9,6 @@ from halyard.session import scratch_path
 from halyard.sources import read_table
 
 
-def _pandas(df):
-    return df.toPandas()
-
-
 def test_current_documents_brute_force(spark, odd):
     raw = read_table(spark, odd, "corpus_docs")
     got = {r.doc_id: r for r in corp.current_documents(raw).collect()}

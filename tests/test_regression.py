@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from halyard.operators import gradient as gd
 from halyard.operators import points as pt
