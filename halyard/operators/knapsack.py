@@ -1,7 +1,7 @@
 """Knapsack search inputs: run settings, problems, and scoring of bit strings.
 
 Run settings arrive as properties text (``key=value`` lines). They are parsed per
-row with array functions (no explode, no shuffle), with the reference's defaults
+row with array functions (no explode, no shuffle), with the standard defaults
 for missing keys and a quarantine of runs whose values cannot be used.
 """
 
@@ -23,7 +23,7 @@ SETTINGS = [
     ("maxWeight_problem", "max_weight", "int", 157),
 ]
 
-# The reference scores an overweight selection as minus this times its total weight.
+# An overweight selection scores minus this times its total weight.
 PENALTY = 1000.0
 
 _INT_PATTERN = r"\A[+-]?[0-9]+\z"

@@ -12,7 +12,7 @@ from halyard.operators import sentiment as senti
 from halyard.plans.text import _lexicon, _sentences
 from halyard.sources import read_table
 
-# The reference reads the word at position 1 (the second token).
+# By default the word at position 1 (the second token) is read.
 DEFAULT_POSITION = 1
 
 

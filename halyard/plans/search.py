@@ -45,7 +45,7 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_config_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Typed search settings of every usable run, with the reference's defaults.
+    """Typed search settings of every usable run, with the standard defaults.
 
     Runs that cannot be used go to the quarantine table ``out_dir/run_rejects``
     with the first offending key and its value.

@@ -50,7 +50,7 @@ def test_quality_summary_law(spark):
     assert a.width == 2 and a.n_repeats == 1
 
 
-def _reference_fit(x, y, max_iter, step, tol=0.001):
+def _closed_form_fit(x, y, max_iter, step, tol=0.001):
     w = np.zeros(x.shape[1])
     t_run = 0
     for t in range(1, max_iter + 1):
@@ -78,7 +78,7 @@ def test_fit_matches_fixture(spark, step, max_iter, iters, weights):
     assert m.iterations == iters
     assert np.allclose(m.weights, weights, rtol=1e-8, atol=1e-15)
     x = np.array([[1, 0], [0, 1], [1, 1], [2, 1]], dtype=float)
-    w, t = _reference_fit(x, np.array([2, 3, 5, 7.0]), max_iter, step)
+    w, t = _closed_form_fit(x, np.array([2, 3, 5, 7.0]), max_iter, step)
     assert t == iters and np.allclose(m.weights, w)
 
 
@@ -95,7 +95,7 @@ def test_many_datasets_against_numpy(spark):
         sub = [r for r in rows if r[0] == name]
         x = np.array([r[2] for r in sub])
         y = np.array([r[1] for r in sub])
-        w, t = _reference_fit(x, y, 50, 0.5)
+        w, t = _closed_form_fit(x, y, 50, 0.5)
         assert models[name].iterations == t
         assert np.allclose(models[name].weights, w, rtol=1e-9)
 

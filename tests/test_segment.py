@@ -6,7 +6,7 @@ from halyard.functions import text as tx
 from halyard.operators import corpus as corp
 from halyard.operators import segment as seg
 from halyard.sources import read_table
-from tests.reference_rules import norm, sentences, tokens
+from tests.brute_force_rules import norm, sentences, tokens
 
 ODD_TEXTS = [
     "Dr. Lee paid 3.5.",

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from halyard.functions import text as tx
-from tests.reference_rules import sentences, tokens
+from tests.brute_force_rules import sentences, tokens
 
 PIECES = ["Dr", "Mr", "Mrs", "Prof", "St", "Ms", "x", "ab", "É", "ø", "7", "3", "'", "’", ".", "..", "!", "?",
           " ", "  ", "\t", "\n", "\xa0", " ", ",", "-", "<", ">", "é", "\U0001F600", "isn't"]

@@ -11,7 +11,7 @@ from halyard.operators import segment as seg
 from halyard.operators import sentiment as senti
 from halyard.operators.lexicon import normalize_lexicon
 from halyard.sources import read_table
-from tests.reference_rules import norm, sentence_class, sentences, tokens
+from tests.brute_force_rules import norm, sentence_class, sentences, tokens
 
 LEXICON = [("great", "sentiment", 1), (" Great ", "sentiment", 1), ("terrible", "sentiment", -2),
            ("not", "negator", None), ("NEVER", "negator", None), ("isn't", "negator", None),
