@@ -29,7 +29,8 @@ def _is_passage(line: Column) -> Column:
 def _with_chunks(docs: DataFrame) -> DataFrame:
     """One row per chunk: doc_id, text_hash and ``c`` with its line range (0-based, ``upto`` exclusive) and its text.
 
-    The chunk texts are cut before the array is exploded, so that no row carries the whole text.
+    The chunk texts are cut before the array is exploded, so that no row carries the whole
+    text. No array is empty; the outer explode spares the optimizer's extra check of that.
     """
     df = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.split(text_of("text"), "\n").alias("lines"))
     df = df.withColumn("marks", F.transform("lines", lambda x: F.struct(
@@ -46,7 +47,7 @@ def _with_chunks(docs: DataFrame) -> DataFrame:
     end = lambda i: F.coalesce(F.get("cuts", i + 1), F.size("lines"))
     chunks = F.transform("cuts", lambda a, i: F.struct(
         a.alias("from"), end(i).alias("upto"), F.array_join(F.slice("lines", a + 1, end(i) - a), "\n").alias("text")))
-    return df.select("doc_id", "text_hash", F.explode(chunks).alias("c"))
+    return df.select("doc_id", "text_hash", F.explode_outer(chunks).alias("c"))
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:

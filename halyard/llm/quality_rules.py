@@ -77,14 +77,19 @@ def _repeated_window_words(df: DataFrame, words: str, out: str) -> DataFrame:
 
 
 def _measured(docs: DataFrame) -> DataFrame:
-    """``row`` plus ``m``, a struct of the counts that the ratios use."""
+    """``row`` plus ``m``, a struct of the counts that the ratios use.
+
+    The struct goes through a one-element explode. The optimizer moves no filter below it,
+    so a condition on a count is checked on the count instead of repeating all that it is
+    made from.
+    """
     df = nested(docs).withColumn("_text", text_of("row.text"))
     text = F.col("_text")
     df = df.withColumn("_words", words_of(text)).withColumn(
         "_lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
     df = _repeated_window_words(df, "_words", "_repeat")
     words, lines = F.col("_words"), F.col("_lines")
-    return df.select("row", F.struct(
+    return df.select("row", F.explode(F.array(F.struct(
         F.size(words).cast("long").alias("n_words"),
         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
@@ -92,7 +97,7 @@ def _measured(docs: DataFrame) -> DataFrame:
         F.size(lines).cast("long").alias("n_lines"),
         F.size(F.filter(words, lambda w: w.isin(*STOP_WORDS))).cast("long").alias("n_stop_words"),
         F.col("_repeat").alias("n_repeat_words"),
-    ).alias("m"))
+    ))).alias("m"))
 
 
 def _passes(rules: tuple[Rule, ...]) -> Column:
