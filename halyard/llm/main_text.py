@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,7 @@ ROUNDS = 12
 PAGES_AT_ONCE = 128
 
 
+@lru_cache(maxsize=1 << 16)
 def _bucket(word: str, buckets: int) -> int:
     return zlib.crc32(word.encode("utf-8", "surrogatepass")) % buckets
 
@@ -49,9 +51,8 @@ def vectors(page: list[Block], known: dict[frozenset[str], list[int]]) -> np.nda
             known[path] = [_bucket(name, PATH_BUCKETS) for name in path]
         row[known[path]] = 1
         words = text.split()
-        for word in words:
-            row[PATH_BUCKETS + _bucket(word, WORD_BUCKETS)] += 1
-        row[PATH_BUCKETS:PATH_BUCKETS + WORD_BUCKETS] /= 4 * len(words)
+        found = np.bincount([_bucket(word, WORD_BUCKETS) for word in words], minlength=WORD_BUCKETS)
+        row[PATH_BUCKETS:PATH_BUCKETS + WORD_BUCKETS] = found / (4 * len(words))
         row[-2:] = np.log1p(len(words)) / 8, 1
     return x
 
