@@ -55,7 +55,7 @@ def blocks(page: str | None) -> list[Block]:
         at, tag = m.end(), (m[2] or "").lower()
         if not tag:
             continue
-        if tag not in INLINE:
+        if tag not in INLINE and tag not in UNSEEN:
             flush()
         if m[1]:
             for i in range(len(stack) - 1, -1, -1):

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from halyard.llm.batches import slices
 from halyard.llm.html_blocks import Block, blocks
+from halyard.llm.samples import hashed_sample
 from halyard.session import ship_code
 
 # Names of elements, classes and ids that hold the article, and of those that hold something else.
@@ -199,7 +200,8 @@ def arrangements(pages: list[list[Block]], seed: int = 5) -> tuple[list[list[Blo
 def fit_labeller(pages: DataFrame, most: int = TRAIN_PAGES) -> BlockLabeller:
     """Fit on at most ``most`` pages, chosen by a hash of their page_id, and on the first TRAIN_BLOCKS blocks of each."""
     short = F.length("html") <= 100_000  # very long pages teach no other layout and would fill the driver
-    rows = pages.where(short).select("page_id", "html").orderBy(F.xxhash64("page_id"), "page_id", "html").limit(most).collect()
+    rows = hashed_sample(pages.where(short).select("page_id", "html"), "page_id", most).collect()
+    rows.sort(key=lambda r: (r["page_id"] or 0, r["html"]))
     sample, labels = arrangements([b for b in (blocks(r["html"]) for r in rows) if b] or [[Block(frozenset(["article"]), "text")]])
     known: dict[frozenset[str], list[int]] = {}
     return BlockLabeller().fit([vectors(p, known) for p in sample], labels)

@@ -25,21 +25,22 @@ CONTEMPT = ("scum", "trash", "worthless", "pathetic", "disgusting", "vermin", "g
 CATEGORIES = ("insult", "contempt", "toxic")
 
 TRAIN_PER_CLASS = 4000
-STEM = 5
+STEMS = (5, 7)
+PURITY = 15
 BUCKETS = 1 << 20
 KEPT_FEATURES = 4096
 FOLDS = 3
-STEPS = 80
+STEPS = 250
 
 
 def features(text: str | None) -> set[int]:
-    """Hashes of the distinct lower-case words and of their first STEM letters.
+    """Hashes of the distinct lower-case words and of their beginnings, STEMS letters long.
 
     The words are made unique before they are hashed, so a long text costs little more
     than its vocabulary.
     """
     words = {w.strip(string.punctuation) for w in set((text or "").lower().split())}
-    return {xxhash.xxh32_intdigest(w.encode("utf-8", "surrogatepass")) % BUCKETS for w in words | {f"{w[:STEM]}-" for w in words if len(w) >= STEM}}
+    return {xxhash.xxh32_intdigest(w.encode("utf-8", "surrogatepass")) % BUCKETS for w in words | {f"{w[:n]}-" for n in STEMS for w in words if len(w) >= n}}
 
 
 class Sparse:
@@ -101,14 +102,15 @@ def fit_chain(found: list[set[int]], labels: np.ndarray, folds: int = FOLDS, kep
     """``labels``: a row per document, a column per category in the order of the chain.
 
     The features kept are those whose frequency differs most between documents with any
-    category and those without, by the log-likelihood ratio.
+    category and those without, by the log-likelihood ratio. They must be PURITY times as
+    frequent in the former, so that words of a topic or a language don't count.
     """
     n, positive = len(found), labels.max(1) > 0
     hashes = np.concatenate([np.fromiter(f, int, len(f)) for f in found] + [np.empty(0, int)]).astype(int)
     toxic = np.repeat(positive, [len(f) for f in found])
     a, b = np.bincount(hashes[toxic], minlength=BUCKETS) + 0.5, np.bincount(hashes[~toxic], minlength=BUCKETS) + 0.5
     pa_, pb, p = a / (positive.sum() + 1), b / (n - positive.sum() + 1), (a + b) / (n + 2)
-    gain = np.where((a + b > 3) & (pa_ > pb), a * np.log(pa_ / p) + b * np.log(pb / p), 0)
+    gain = np.where((a + b > 3) & (pa_ > PURITY * pb), a * np.log(pa_ / p) + b * np.log(pb / p), 0)
     best = np.argsort(-gain, kind="stable")[:kept]
     # Among so many features some differ by chance; the bound grows with their number.
     chance = np.log(max(2, np.count_nonzero(a + b > 1)))
