@@ -87,9 +87,9 @@ class Chain:
     def __init__(self, number: dict[int, int], models: list[Linear]) -> None:
         self.number, self.models = number, models
 
-    def rows(self, found: list[set[int]]) -> Sparse:
+    def rows(self, found: list[set[int]] | list[np.ndarray]) -> Sparse:
         known = self.number.keys()
-        return Sparse([np.array(sorted(self.number[f] for f in known & fs), dtype=int) for fs in found])
+        return Sparse([np.array(sorted(self.number[f] for f in known & (fs if isinstance(fs, set) else set(fs.tolist()))), dtype=int) for fs in found])
 
     def predict(self, found: list[set[int]]) -> np.ndarray:
         x, before = self.rows(found), np.empty((len(found), 0))
@@ -98,7 +98,7 @@ class Chain:
         return before
 
 
-def fit_chain(found: list[set[int]], labels: np.ndarray, folds: int = FOLDS, kept: int = KEPT_FEATURES) -> Chain:
+def fit_chain(found: list[np.ndarray], labels: np.ndarray, folds: int = FOLDS, kept: int = KEPT_FEATURES) -> Chain:
     """``labels``: a row per document, a column per category in the order of the chain.
 
     The features kept are those whose frequency differs most between documents with any
@@ -142,11 +142,12 @@ def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, per_cl
     """Fit on at most ``per_class`` toxic and as many other labelled documents; None if either kind is missing."""
     ship_code(spark)
     rows = labelled_sample(docs, labels, "toxic", per_class).mapInArrow(
-        _training_rows, "doc_id long, insult boolean, contempt boolean, toxic boolean, f array<int>").collect()
-    if len({r["toxic"] for r in rows}) < 2:
+        _training_rows, "doc_id long, insult boolean, contempt boolean, toxic boolean, f array<int>").toArrow().sort_by("doc_id")
+    y = np.column_stack([rows.column(c).to_numpy() for c in CATEGORIES])
+    if len(np.unique(y[:, -1])) < 2:
         return None
-    rows.sort(key=lambda r: (r["doc_id"], r["f"]))
-    return fit_chain([set(r["f"]) for r in rows], np.array([[r[c] for c in CATEGORIES] for r in rows]))
+    # Arrays hold the features of the sample in a tenth of the memory that Python numbers take.
+    return fit_chain([f.values.to_numpy() for f in rows.column("f")], y)
 
 
 def score_toxicity(spark: SparkSession, docs: DataFrame, chain: Chain | None, threshold: float = 0.5) -> DataFrame:
