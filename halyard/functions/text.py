@@ -18,17 +18,15 @@ WS = r"\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F
 # Abbreviations whose final '.' never ends a sentence (case as written).
 ABBREVIATIONS = ["Dr", "Mr", "Mrs", "Ms", "Prof", "St"]
 
-# A private-use character stands in for an abbreviation's '.' while splitting.
-DOT_MASK = "\ue000"
-
-ABBREV_PATTERN = r"(\A|[" + WS + r"])(" + "|".join(ABBREVIATIONS) + r")\."
+# A character that can end a sentence: the '.' of an abbreviation can't.
+TERMINATOR = r"(?:[!?]|(?<!(?:\A|[" + WS + r"])(?:" + "|".join(ABBREVIATIONS) + r"))\.)"
 
 # A sentence: either a bare run of terminators followed by white space or the end,
 # or a non-space start followed lazily by text up to the first terminator run that
 # is followed by white space, a line break, or the end of the text.
 SENTENCE_PATTERN = (
-    r"[.!?]+(?:[" + WS + r"]|\z)"
-    r"|[^" + WS + r"][^\n]*?(?:[.!?]+(?:[" + WS + r"]|\z)|\n|\z)"
+    TERMINATOR + r"+(?:[" + WS + r"]|\z)"
+    r"|[^" + WS + r"][^\n]*?(?:" + TERMINATOR + r"+(?:[" + WS + r"]|\z)|\n|\z)"
 )
 
 TRAILING_WS_PATTERN = r"[" + WS + r"]+\z"
@@ -71,11 +69,9 @@ def is_blank(col: Column) -> Column:
 
 def split_sentences(text: Column) -> Column:
     """Sentences of a text as an ordered ``array<string>``; null text gives null."""
-    masked = F.regexp_replace(text, ABBREV_PATTERN, "$1$2" + DOT_MASK)
-    raw = F.regexp_extract_all(masked, F.lit(SENTENCE_PATTERN), 0)
+    raw = F.regexp_extract_all(text, F.lit(SENTENCE_PATTERN), 0)
     trimmed = F.transform(raw, lambda s: F.regexp_replace(s, TRAILING_WS_PATTERN, ""))
-    kept = F.filter(trimmed, lambda s: F.length(s) > 0)
-    return F.transform(kept, lambda s: F.translate(s, DOT_MASK, "."))
+    return F.filter(trimmed, lambda s: F.length(s) > 0)
 
 
 def tokenize(text: Column) -> Column:

@@ -220,7 +220,7 @@ def span_tokens(spans: DataFrame, sentences: DataFrame) -> DataFrame:
     )
     valid = F.coalesce(valid, F.lit(False))
     lo = F.greatest(start, F.lit(0))
-    picked = F.slice("_toks", lo + 1, end - lo)
+    picked = F.slice("_toks", lo + 1, F.greatest(end - lo, F.lit(0)))
     return j.select(
         "span_id", "doc_id", "sent_num", valid.alias("valid"),
         F.when(valid, end - start).otherwise(F.lit(0)).cast("int").alias("n_tokens"),

@@ -226,7 +226,7 @@ def relation_triples(tagged: DataFrame) -> DataFrame:
 
     Tokens are grouped into runs of one chunk class (noun phrase, verb group,
     preposition) with ``lag`` and a running sum; a triple is a noun run followed by
-    a verb run, an optional preposition run, and another noun run.
+    a verb run (adverbs alone are none), an optional preposition run, and another noun run.
     """
     sent = Window.partitionBy(*SENT).orderBy("tok_idx")
     t = tagged.withColumn("_cls", _chunk_class(F.col("tag")))
@@ -235,13 +235,15 @@ def relation_triples(tagged: DataFrame) -> DataFrame:
     runs = t.groupBy(*SENT, "_run", "_cls").agg(
         F.array_sort(F.collect_list(F.struct("tok_idx", "word"))).alias("_w"),
         F.max(_is_noun(F.col("tag")).cast("int")).alias("_has_noun"),
+        F.max(_is_verb(F.col("tag")).cast("int")).alias("_has_verb"),
     ).select(*SENT, "_run", "_cls", F.array_join(F.transform("_w", lambda x: x["word"]), " ").alias("text"),
-             "_has_noun")
+             "_has_noun", "_has_verb")
     rw = Window.partitionBy(*SENT).orderBy("_run")
-    nxt = {i: {c: F.lead(c, i).over(rw) for c in ("_cls", "text", "_has_noun")} for i in (1, 2, 3)}
+    nxt = {i: {c: F.lead(c, i).over(rw) for c in ("_cls", "text", "_has_noun", "_has_verb")} for i in (1, 2, 3)}
     subj = (F.col("_cls") == "N") & (F.col("_has_noun") == 1)
-    nvpn = subj & (nxt[1]["_cls"] == "V") & (nxt[2]["_cls"] == "P") & (nxt[3]["_cls"] == "N") & (nxt[3]["_has_noun"] == 1)
-    nvn = subj & (nxt[1]["_cls"] == "V") & (nxt[2]["_cls"] == "N") & (nxt[2]["_has_noun"] == 1)
+    verb = (nxt[1]["_cls"] == "V") & (nxt[1]["_has_verb"] == 1)
+    nvpn = subj & verb & (nxt[2]["_cls"] == "P") & (nxt[3]["_cls"] == "N") & (nxt[3]["_has_noun"] == 1)
+    nvn = subj & verb & (nxt[2]["_cls"] == "N") & (nxt[2]["_has_noun"] == 1)
     r = runs.select(
         *SENT, F.col("_run").alias("run"), F.col("text").alias("subject"),
         F.when(nvpn, F.concat_ws(" ", nxt[1]["text"], nxt[2]["text"])).when(nvn, nxt[1]["text"]).alias("relation"),

@@ -294,9 +294,14 @@ def evolve_population(spark: SparkSession, data_dir: str, table_dir: str | None
 
 
 def part_items(spark: SparkSession, data_dir: str, n_items: int) -> DataFrame:
-    """The first ``n_items`` parts by key as items: weight = size, value = price in cents."""
+    """The first ``n_items`` parts by key as items: weight = size, value = price in cents.
+
+    Parts without a size of 0 or more, or without a finite price, are passed over.
+    """
     parts = read_table(spark, data_dir, "part").select("p_partkey", "p_size", "p_retailprice")
-    first = parts.orderBy("p_partkey").limit(n_items)
+    price = F.col("p_retailprice")
+    usable = (F.col("p_size") >= 0) & price.isNotNull() & ~F.isnan(price) & (F.abs(price) != float("inf"))
+    first = parts.where(usable).orderBy("p_partkey").limit(n_items)
     w = Window.orderBy("p_partkey")
     return first.select(
         (F.row_number().over(w) - 1).cast("int").alias("item_id"),

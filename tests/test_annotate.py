@@ -11,16 +11,16 @@ from halyard.plans import annotate as pa
 from halyard.plans.text import _sentences
 
 # Made-up word lists and sentences for the test.
-GAZ = [("Stanford University", "ORGANIZATION"), ("stanford  university", "ORGANIZATION"), ("California", "LOCATION"),
+GAZ = [("Quillmark Harbour", "ORGANIZATION"), ("quillmark  harbour", "ORGANIZATION"), ("Norvale", "LOCATION"),
        ("Varnholt", "PERSON"), ("Varnholt Polytechnic", "ORGANIZATION"), ("Lucy", "PERSON"), ("", "PERSON"),
        ("Nowhere", None)]
-TAGS = [(1, 1, "Stanford", "NNP", "a"), (1, 2, "University", "NNP", "a"), (1, 3, "is", "VBZ", "a"),
-        (1, 4, "located", "VBN", "a"), (1, 5, "in", "IN", "a"), (1, 6, "California", "NNP", "a"),
-        (1, 7, ".", ".", "a"), (2, 1, "your", "PRP$", "b"), (2, 2, "text", "NN", "b"), (2, 3, "should", "MD", "b"),
-        (2, 4, "go", "VB", "b"), (2, 5, "here", "RB", "b"), (3, 1, "It", "PRP", "b"), (3, 2, "can", "MD", "b"),
-        (3, 3, "contain", "VB", "b"), (3, 4, "sentences", "NNS", "b")]
-SENTS = [(1, "Stanford University is located in California."), (2, "your text should go here"),
-         (3, "add your text here! It can contain multiple sentences."), (4, "Varnholt Polytechnic met Varnholt in May 2026.")]
+TAGS = [(1, 1, "Quillmark", "NNP", "a"), (1, 2, "Harbour", "NNP", "a"), (1, 3, "is", "VBZ", "a"),
+        (1, 4, "moored", "VBN", "a"), (1, 5, "in", "IN", "a"), (1, 6, "Norvale", "NNP", "a"),
+        (1, 7, ".", ".", "a"), (2, 1, "your", "PRP$", "b"), (2, 2, "boats", "NNS", "b"), (2, 3, "should", "MD", "b"),
+        (2, 4, "sail", "VB", "b"), (2, 5, "here", "RB", "b"), (3, 1, "It", "PRP", "b"), (3, 2, "can", "MD", "b"),
+        (3, 3, "carry", "VB", "b"), (3, 4, "passengers", "NNS", "b")]
+SENTS = [(1, "Quillmark Harbour is moored in Norvale."), (2, "your boats should sail here"),
+         (3, "sail your boats here! It can carry several passengers."), (4, "Varnholt Polytechnic met Varnholt in May 2026.")]
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +41,7 @@ def test_entities(annotated):
     assert [ents[(1, i)] for i in range(1, 8)] == ["ORGANIZATION", "ORGANIZATION", "O", "O", "O", "LOCATION", "O"]
     assert [ents[(4, i)] for i in range(1, 9)] == ["ORGANIZATION", "ORGANIZATION", "O", "PERSON", "O", "DATE", "NUMBER", "O"]
     mentions = {(r.doc_id, r.start_idx): r.mention for r in ann.entity_mentions(ann.covered_tokens(matches)).collect()}
-    assert mentions == {(1, 1): "Stanford University", (1, 6): "California", (4, 1): "Varnholt Polytechnic",
+    assert mentions == {(1, 1): "Quillmark Harbour", (1, 6): "Norvale", (4, 1): "Varnholt Polytechnic",
                         (4, 4): "Varnholt"}
 
 
@@ -51,9 +51,9 @@ def test_sentences_and_token_positions(spark, annotated):
     lem = ann.lemmas(tagged, spark.createDataFrame([("can", "MD", "can")], "word string, tag string, lemma string"))
     at = {(r.doc_id, r.sent_num): (r.word, r.lemma) for r in ann.token_at(sentences, lem, 1).collect()}
     assert at[(3, 1)][0] == "your" and at[(3, 2)][0] == "can"
-    assert at[(1, 1)] == ("University", "university")
+    assert at[(1, 1)] == ("Harbour", "harbour")
     at2 = {(r.doc_id, r.sent_num): r.lemma for r in ann.token_at(sentences, lem, 2).collect()}
-    assert at2[(3, 1)] == "text" and at2[(3, 2)] == "contain"
+    assert at2[(3, 1)] == "boat" and at2[(3, 2)] == "carry"
     assert all(r.word is None for r in ann.token_at(sentences, lem, 40).collect())
 
 
@@ -63,7 +63,7 @@ def test_span_head_and_tree(spark, annotated):
     spans = spark.createDataFrame([(1, 2, 1, 0, 2), (2, 2, 1, 2, 1)],
                                   "span_id long, doc_id long, sent_num int, span_start int, span_end int")
     heads = {r.span_id: r for r in rel.span_heads(spans, tagged, edges).collect()}
-    assert heads[1].valid and heads[1].head_index == 1 and heads[1].head_word == "text"
+    assert heads[1].valid and heads[1].head_index == 1 and heads[1].head_word == "boats"
     assert not heads[2].valid
     per_sentence = {}
     for r in edges.collect():
