@@ -246,7 +246,7 @@ def init_population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_knapsack_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random problem of chromSize items per valid run: values in [0, 100), weights in [0, 10)."""
-    runs = _runs(spark, data_dir)
+    runs = ev.spread(_runs(spark, data_dir), "run_id")
     items = runs.select("run_id", F.explode(
         F.when(F.col("chrom_size") > 0, F.sequence(F.lit(0), F.col("chrom_size") - 1))
         .otherwise(F.array().cast("array<int>"))).alias("item_id"))
@@ -258,7 +258,7 @@ def random_knapsack_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _final_population(spark: SparkSession, runs: DataFrame, table_dir: str | None,
-                      block: int = ev.DEFAULT_BLOCK) -> DataFrame:
+                      block: int | None = None) -> DataFrame:
     settings = ev.island_settings(runs)
     init = ev.init_population(runs, SEED).select(*ev.POP_COLUMNS).withColumn("round_done", F.lit(0))
     table_dir = table_dir or scratch_path(spark, "search")

@@ -1,5 +1,6 @@
-"""Knapsack scoring, population operators, draws and the two evolution paths."""
+"""Knapsack scoring, population operators, draws and the island search."""
 
+import collections
 import itertools
 
 import pytest
@@ -65,10 +66,20 @@ def test_run_config_parsing(spark):
     assert spark.range(1).select(k.alias("k")).first().k == 6
 
 
-def test_numpy_draws_equal_spark(spark):
-    df = spark.range(0, 5000).select((F.col("id") * 7919 - 9000).alias("a"))
-    got = df.select("a", dr.draw(11, dr.CUT, 3, F.col("a"), 2, 0).alias("d")).toPandas()
-    assert (got.d.values == dr.numpy_draw(11, dr.CUT, 3, got.a.values, 2, 0)).all()
+def test_draws_are_spread_evenly(spark):
+    df = spark.range(0, 20_000).select(dr.uniform(11, dr.CUT, F.col("id")).alias("u"), dr.draw(11, dr.CUT, F.col("id")).alias("d"))
+    r = df.agg(F.min("u"), F.max("u"), F.avg("u"), F.min("d"), F.countDistinct("d")).first()
+    assert 0 <= r[0] < 0.01 and 0.99 < r[1] < 1 and abs(r[2] - 0.5) < 0.01
+    assert r[3] >= 0 and r[4] == 20_000
+
+
+def test_initial_strings_do_not_repeat_across_islands(spark):
+    runs = spark.createDataFrame([(7, 30, 10_000, 64, [1.0] * 64, [1.0] * 64, 32)],
+                                 "run_id long, num_populations int, size_pop int, n_items int, "
+                                 "values array<double>, weights array<double>, max_weight int")
+    pop = ev.init_population(runs, 3).withColumn("task", F.spark_partition_id())
+    r = pop.agg(F.count(F.lit(1)), F.countDistinct("genes"), F.countDistinct("task")).first()
+    assert r[0] == r[1] == 300_000 and r[2] > 1
 
 
 def _island(spark):
@@ -129,16 +140,41 @@ def _settings(spark, rounds, fraction=0.5, mut_prob=0.01, capacity=8):
     return ks.run_problems(run, _problem(spark))
 
 
-def test_grouped_and_relational_paths_agree(spark):
-    runs = _settings(spark, rounds=4)
-    settings = ev.island_settings(runs)
-    init = ev.init_population(runs, 9).select(*ev.POP_COLUMNS)
-    relational = ev.evolve_relational(spark, init, settings, 9, 1, 4)
-    grouped = ev.evolve_grouped(spark, init.withColumn("round_done", F.lit(0)), settings, 9,
-                                scratch_path(spark, "search-test"), block=3)
-    def rows(df):
-        return sorted((r.island, r.ind_id, tuple(r.genes), r.fitness) for r in df.collect())
-    assert rows(relational) == rows(grouped)
+@pytest.mark.parametrize("replacement", ["elitist", "worst", "random"])
+def test_search_laws_for_any_strategies_and_replacement(spark, replacement):
+    settings = ev.island_settings(_settings(spark, rounds=6))
+    init = ev.init_population(settings, 9).select(*ev.POP_COLUMNS).withColumn("round_done", F.lit(0))
+    final = ev.evolve_grouped(spark, init, settings, 9, scratch_path(spark, "search-test"), block=4,
+                              strategies=[("random", "none"), ("top", "one_point")], replacement=replacement)
+    rows = final.collect()
+    assert collections.Counter(r.island for r in rows) == {i: 12 for i in range(4)}
+    assert len({(r.island, r.ind_id) for r in rows}) == len(rows)
+    for r in rows:
+        weight = sum(w for w, g in zip(WEIGHTS, r.genes) if g)
+        value = sum(v for v, g in zip(VALUES, r.genes) if g)
+        assert r.total_weight == weight and r.fitness == (value if weight <= 8 else -ks.PENALTY * weight)
+    if replacement != "elitist":
+        # Children of the last round always stay.
+        assert all(sum(r.island == i and r.ind_id >= 72 for r in rows) == 6 for i in range(4))
+
+
+def test_search_evolves_any_objective(spark):
+    settings = ev.island_settings(_settings(spark, rounds=25))
+
+    def few_items(genes, values, weights, capacity):
+        return -genes.sum(axis=1)
+
+    init = ks.custom_fitness(ev.init_population(settings, 5), lambda genes: -F.aggregate(
+        genes, F.lit(0.0), lambda a, g: a + g.cast("double"))).select(*ev.POP_COLUMNS)
+    final = ev.evolve_grouped(spark, init.withColumn("round_done", F.lit(0)), settings, 5,
+                              scratch_path(spark, "search-objective"), objective=few_items)
+    assert all(r.fitness == -sum(r.genes) for r in final.collect())
+    assert max(r.fitness for r in ev.best_of_islands(final).collect()) == 0
+
+
+def test_unknown_strategy_is_refused(spark):
+    with pytest.raises(ValueError, match="best_half"):
+        ev.evolve_grouped(spark, None, None, 1, "unused", strategies=[("best_half", "none")])
 
 
 def test_search_reaches_optimum_and_keeps_sizes(spark):
