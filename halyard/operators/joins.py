@@ -5,19 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables up to this many rows are shipped whole to every task.
-BROADCAST_ROW_LIMIT = 200_000
+# Lookup tables up to this many bytes are shipped whole to every task.
+BROADCAST_BYTES = 64 * 2 ** 20
 
+# A value takes at most about this many times the bytes of its JSON text in memory.
+MEMORY_PER_TEXT = 4
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it is proven to hold at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it is meant for lookup lists
-    that are cheap to produce (word lists, per-data-set models). A larger side is
-    returned unhinted, so the join falls back to a shuffle (and adaptive execution
-    may still convert it at run time when the real size turns out small).
+def small_side(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when all its rows together are proven small.
+
+    The check is one aggregate over ``df``, so it is meant for lookup lists that are
+    cheap to produce (word lists, per-data-set models). A larger side is returned
+    unhinted: the join then shuffles, and adaptive execution splits frequent keys.
     Aggregates derived from big tables are left to adaptive execution instead, so
     that their lineage is not computed once more just for the check.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    text = F.octet_length(F.to_json(F.struct("*")))
+    size = df.agg(F.sum(text.cast("long"))).first()[0] or 0
+    return F.broadcast(df) if size * MEMORY_PER_TEXT <= max_bytes else df

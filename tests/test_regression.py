@@ -100,6 +100,15 @@ def test_many_datasets_against_numpy(spark):
         assert np.allclose(models[name].weights, w, rtol=1e-9)
 
 
+def test_diverging_data_set_leaves_the_others_alone(spark):
+    pts = spark.createDataFrame(
+        [("calm", 2.0, [1.0]), ("calm", 4.0, [2.0]), ("wild", 1.0, [1e200]), ("wild", 2.0, [-1e200])],
+        "dataset string, label double, features array<double>")
+    models = {m.dataset: m for m in gd.fit(spark, pts, 40, 0.5)}
+    assert models["calm"].weights[0] == pytest.approx(2.0, abs=0.05)
+    assert all(math.isfinite(w) for w in models["wild"].weights) and models["wild"].iterations < 40
+
+
 def test_model_storage_roundtrip(spark):
     models = [gd.Model("a", [0.1, 1e-300, -3.5], 7, 10), gd.Model("b", [2.0], 1, 3)]
     df = gd.models_frame(spark, models)
