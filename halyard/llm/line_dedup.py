@@ -1,10 +1,17 @@
-"""Remove passages that documents share, by content-defined chunks of lines.
+"""Remove passages that documents share, by runs of whole lines.
 
-Lines are hashed, and a rolling hash over neighbouring line hashes chooses where a chunk
-ends. The choice depends on the lines around the cut alone, so a passage is cut alike
-wherever it stands. A line long enough to be a passage by itself is a chunk of its own.
-Chunks that occur more than once in the corpus are compared byte by byte and removed
-everywhere but at their first place.
+Two kinds of runs are looked up in the whole corpus:
+
+- Windows: from every line on, and back from every line, the shortest run that holds
+  PASSAGE_WORDS words. Any shared run of that many words is exactly the union of the
+  windows inside it, so it is found whole, wherever it stands and however short its
+  lines are.
+- Content-defined chunks, for shorter passages: a rolling hash over neighbouring line
+  hashes chooses where a chunk ends. The choice depends on the lines around the cut alone,
+  so a passage is cut alike in most places.
+
+Runs are compared by the hashes of all their lines. Lines with equal hashes are compared
+byte by byte. Runs that occur more than once are removed everywhere but at their first place.
 """
 
 from __future__ import annotations
@@ -26,15 +33,41 @@ def _is_passage(line: Column) -> Column:
         F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) >= PASSAGE_WORDS - 1)
 
 
-def _with_chunks(docs: DataFrame) -> DataFrame:
-    """One row per chunk: doc_id, text_hash and ``c`` with its line range (0-based, ``upto`` exclusive) and its text.
+def _with_lines(docs: DataFrame) -> DataFrame:
+    """doc_id, text_hash and ``marks``: hash, number of words and kind of every line."""
+    lines = F.split(text_of("text"), "\n")
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.transform(lines, lambda x: F.struct(
+        F.xxhash64(x).alias("h"), F.size(words_of(x)).alias("n"), _is_passage(x).alias("long"))).alias("marks"))
 
-    The chunk texts are cut before the array is exploded, so that no row carries the whole
-    text. No array is empty; the outer explode spares the optimizer's extra check of that.
-    """
-    df = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.split(text_of("text"), "\n").alias("lines"))
-    df = df.withColumn("marks", F.transform("lines", lambda x: F.struct(
-        F.xxhash64(x).alias("h"), _is_passage(x).alias("long"))))
+
+def _span(start: Column, upto: Column) -> Column:
+    return F.struct(start.cast("int").alias("from"), upto.cast("int").alias("upto"))
+
+
+def _chunks(marks: Column, cuts: Column) -> Column:
+    """Line ranges between the cuts that may be removed: of CHUNK_WORDS words, and more than one line or a passage."""
+    spans = F.transform(cuts, lambda a, i: _span(a, F.coalesce(F.get(cuts, i + 1), F.size(marks))))
+
+    def counts(x: Column) -> Column:
+        words = F.aggregate(F.slice(marks, x["from"] + 1, x["upto"] - x["from"]), F.lit(0), lambda n, m: n + m["n"])
+        return ((x["upto"] - x["from"] > 1) | F.get(marks, x["from"])["long"]) & (words >= CHUNK_WORDS)
+
+    return F.filter(spans, counts)
+
+
+def _windows(owner: Column) -> Column:
+    """Shortest line ranges of PASSAGE_WORDS words from each line on and back from each line; ``owner`` is the line of each word."""
+    reach = PASSAGE_WORDS - 1
+    onward = F.transform(owner, lambda line, p: F.when(
+        ~line.eqNullSafe(F.get(owner, p - 1)), _span(line, F.get(owner, p + reach) + 1)))
+    back = F.transform(owner, lambda line, p: F.when(
+        ~line.eqNullSafe(F.get(owner, p + 1)), _span(F.get(owner, p - reach), line + 1)))
+    return F.filter(F.concat(onward, back), lambda x: x["from"].isNotNull() & x["upto"].isNotNull())
+
+
+def _runs(docs: DataFrame) -> DataFrame:
+    """One row per run that may be removed: doc_id, text_hash, line range (0-based, ``upto`` exclusive) and line hashes."""
+    df = _with_lines(docs)
     marks = F.col("marks")
 
     def starts(mark: Column, i: Column) -> Column:
@@ -42,48 +75,50 @@ def _with_chunks(docs: DataFrame) -> DataFrame:
         rolled = F.pmod(F.xxhash64(F.get(marks, i - 2)["h"], last["h"]), F.lit(DIVISOR)) == 0
         return (i == 0) | mark["long"] | last["long"] | rolled
 
-    df = df.withColumn("cuts", F.filter(
-        F.transform(marks, lambda m, i: F.when(starts(m, i), i)), lambda i: i.isNotNull()))
-    end = lambda i: F.coalesce(F.get("cuts", i + 1), F.size("lines"))
-    chunks = F.transform("cuts", lambda a, i: F.struct(
-        a.alias("from"), end(i).alias("upto"), F.array_join(F.slice("lines", a + 1, end(i) - a), "\n").alias("text")))
-    return df.select("doc_id", "text_hash", F.explode_outer(chunks).alias("c"))
+    df = df.withColumns({
+        "cuts": F.filter(F.transform(marks, lambda m, i: F.when(starts(m, i), i)), lambda i: i.isNotNull()),
+        "owner": F.flatten(F.transform(marks, lambda m, i: F.array_repeat(i, m["n"])))})
+    runs = F.transform(F.concat(_chunks(marks, F.col("cuts")), _windows(F.col("owner"))), lambda x: F.struct(
+        x["from"].alias("from"), x["upto"].alias("upto"),
+        F.slice(marks["h"], x["from"] + 1, x["upto"] - x["from"]).alias("hashes")))
+    return df.select("doc_id", "text_hash", F.explode(runs).alias("r")).select("doc_id", "text_hash", "r.*")
 
 
-def _occurrences(docs: DataFrame) -> DataFrame:
-    """One row per chunk that may be removed: more than one line, or a passage."""
-    several = F.col("c.upto") - F.col("c.from") > 1
-    return _with_chunks(docs).where(several | _is_passage(F.col("c.text"))).select(
-        "doc_id", "text_hash", "c.from", "c.upto", F.col("c.text").alias("chunk"), F.xxhash64("c.text").alias("hash"))
+def _ambiguous(docs: DataFrame) -> DataFrame:
+    """Hashes that different lines share, found by comparing the lines' bytes. There are hardly ever any."""
+    lines = docs.select(F.explode(F.split(text_of("text"), "\n")).alias("line"))
+    return lines.groupBy(F.xxhash64("line").alias("h"), "line").agg(F.lit(1).alias("one")).groupBy("h").agg(
+        F.count("*").alias("lines")).where("lines > 1").select("h")
 
 
 def _repeated(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """hash and first doc_id of the chunks that occur more than once.
+    """id, hashes and first doc_id of the runs that occur at more than one place.
 
-    Grouping by the chunk itself compares the bytes. A hash that different chunks share
-    is left out, so no text is ever removed for a hash alone.
+    Runs with an ambiguous hash are left out, so no text is ever removed for a hash alone.
     """
-    chunks = _occurrences(docs).groupBy("hash", "chunk").agg(
-        F.count("*").alias("n"), F.min("doc_id").alias("first_id"))
-    words = F.when(F.col("n") > 1, F.size(words_of(F.col("chunk"))) >= CHUNK_WORDS).otherwise(False)
-    texts = chunks.select("hash", "first_id", "n", words.alias("counts")).groupBy("hash").agg(
-        F.count("*").alias("texts"), F.max("n").alias("n"), F.min("first_id").alias("first_id"),
-        F.bool_and("counts").alias("counts"))
-    return materialize(spark, texts.where("texts = 1 and n > 1 and counts").select("hash", "first_id"), "repeated-chunks")
+    place = F.xxhash64("doc_id", "text_hash", "from")
+    runs = _runs(docs).groupBy("hashes").agg(
+        F.min(place).alias("a"), F.max(place).alias("b"), F.min("doc_id").alias("first_id")).where("a != b")
+    sure = runs.join(F.broadcast(_ambiguous(docs)), F.array_contains("hashes", F.col("h")), "left_anti")
+    return materialize(spark, sure.select(F.monotonically_increasing_id().alias("id"), "hashes", "first_id"), "repeated-runs")
 
 
 def _removals(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Per document with removals: ``gone``, its line ranges to remove, in order."""
-    repeated = _repeated(spark, docs)
-    hits = _occurrences(docs).drop("chunk").join(repeated, "hash").select(
-        F.col("doc_id").alias("d"), F.col("text_hash").alias("t"),
-        F.struct("hash", "from", "upto", F.col("doc_id").eqNullSafe(F.col("first_id")).alias("first")).alias("x"))
-    # Repeated rows have the same chunks at the same lines; the set holds them once.
-    per_doc = hits.groupBy("d", "t").agg(F.sort_array(F.collect_set("x")).alias("xs"))
-    # In the document that keeps a chunk, only the first of its places stays.
-    gone = F.filter("xs", lambda x, i: ~x["first"] | x["hash"].eqNullSafe(F.get("xs", i - 1)["hash"]))
-    spans = F.sort_array(F.transform(gone, lambda x: F.struct(x["from"].alias("from"), x["upto"].alias("upto"))))
-    return per_doc.select("d", "t", spans.alias("gone")).where(F.size("gone") > 0)
+    """Per document with removals: ``gone``, its line ranges to remove, disjoint and in order."""
+    hits = _runs(docs).join(_repeated(spark, docs), "hashes").select(
+        F.col("doc_id").alias("d"), F.col("text_hash").alias("t"), "id",
+        F.col("doc_id").eqNullSafe(F.col("first_id")).alias("first"), F.struct("from", "upto").alias("x"))
+    # Repeated rows have the same runs at the same lines; the set holds them once.
+    places = hits.repartition("d", "t").groupBy("d", "t", "id", "first").agg(F.sort_array(F.collect_set("x")).alias("xs"))
+    # In the document that keeps a run, its first place stays whole.
+    gone = F.filter("xs", lambda x: ~F.col("first") | (x["from"] >= F.get("xs", F.lit(0))["upto"]))
+    spans = places.select("d", "t", gone.alias("xs")).where(F.size("xs") > 0).groupBy("d", "t").agg(
+        F.flatten(F.collect_list("xs")).alias("xs"))
+    lines = spans.select("d", "t", F.sort_array(F.array_distinct(F.flatten(F.transform(
+        "xs", lambda x: F.sequence(x["from"], x["upto"] - 1))))).alias("lines"))
+    first = F.filter("lines", lambda x, i: ~(x - 1).eqNullSafe(F.get("lines", i - 1)))
+    last = F.filter("lines", lambda x, i: ~(x + 1).eqNullSafe(F.get("lines", i + 1)))
+    return lines.select("d", "t", F.zip_with(first, last, lambda a, b: _span(a, b + 1)).alias("gone"))
 
 
 def _without(lines: Column, gone: Column) -> Column:
@@ -108,12 +143,13 @@ def _cleaned(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def remove_repeated_chunks(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Every document with the shared passages taken out.
 
-    Returns doc_id, text (cleaned; null stays null) and removed_lines. A chunk stays in
-    the document with the smallest doc_id, at its first place there; rows without doc_id
-    keep none that another document has. Chunks of fewer than CHUNK_WORDS words, such as
-    a greeting or a signature, are left alone, and so are single lines below
-    PASSAGE_WORDS words. Rows equal in doc_id and text are one document and get the same
-    text. Texts without a shared chunk come back unchanged, byte for byte.
+    Returns doc_id, text (cleaned; null stays null) and removed_lines. Every run of lines
+    with PASSAGE_WORDS words or more that occurs elsewhere goes; of shorter ones, those
+    that are chunks of several lines and CHUNK_WORDS words. A run stays in the document
+    with the smallest doc_id, at its first place there; rows without doc_id keep none
+    that another document has. Shorter runs, such as a greeting or a signature, are left
+    alone, and so are single lines below PASSAGE_WORDS words. Rows equal in doc_id and text are one document and get the same
+    text. Texts without a shared run come back unchanged, byte for byte.
     """
     gone = F.aggregate("gone", F.lit(0).cast("long"), lambda n, x: n + x["upto"] - x["from"])
     return _cleaned(spark, docs).select(
