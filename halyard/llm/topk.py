@@ -49,26 +49,27 @@ def _with_pivot_table(spark: SparkSession, vectors: DataFrame, pivots: dict[int,
                 yield pa.record_batch([*(part.column(c) for c in ("vec_id", "width", "v")),
                                        pa.ListArray.from_arrays(ends, pa.array(table.ravel()))], ["vec_id", "width", "v", "d"])
 
-    return materialize(spark, vectors.mapInArrow(run, "vec_id long, width int, v array<long>, d array<double>"), "pivot-table")
+    table = vectors.mapInArrow(run, "vec_id long, width int, v array<long>, d array<double>")
+    return materialize(spark, table.withColumn("row", F.monotonically_increasing_id()), "pivot-table")
 
 
 def best_of(query: np.ndarray, query_id: int, bounds: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> list[tuple[int, int]]:
-    """(score, id) of the best k candidates, ties to the smaller id, evaluated in the order of ``bounds``."""
+    """(score, position) of the best k candidates, ties to the smaller id, evaluated in the order of ``bounds``."""
     order = np.argsort(-bounds, kind="stable")
-    best_scores, best_ids = np.empty(0, np.int64), np.empty(0, np.int64)
+    best_scores, best = np.empty(0, np.int64), np.empty(0, np.int64)
     for i in range(0, len(order), AT_ONCE):
-        if len(best_ids) == k and bounds[order[i]] < best_scores[-1]:
+        if len(best) == k and bounds[order[i]] < best_scores[-1]:
             break
         take = order[i:i + AT_ONCE]
         take = take[ids[take] != query_id]
         scores = np.concatenate([best_scores, vectors[take] @ query])
-        found = np.concatenate([best_ids, ids[take]])
+        found = np.concatenate([best, take])
         if len(scores) > 4 * k:
             least = np.partition(scores, len(scores) - k)[len(scores) - k]
             scores, found = scores[scores >= least], found[scores >= least]
-        top = np.lexsort((found, -scores))[:k]
-        best_scores, best_ids = scores[top], found[top]
-    return list(zip(best_scores.tolist(), best_ids.tolist()))
+        top = np.lexsort((found, ids[found], -scores))[:k]
+        best_scores, best = scores[top], found[top]
+    return list(zip(best_scores.tolist(), best.tolist()))
 
 
 def _searcher(queries: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]], k: int):
@@ -82,7 +83,7 @@ def _searcher(queries: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]], k:
                 if int(w) not in queries:
                     continue
                 part = batch.filter(pa.array(width == w))
-                ids, vectors = part.column("vec_id").to_numpy(), _matrix(part.column("v"), w)
+                ids, rows, vectors = part.column("vec_id").to_numpy(), part.column("row").to_numpy(), _matrix(part.column("v"), w)
                 table = _matrix(part.column("d"), part.column("d").value_lengths()[0].as_py())
                 squares = (vectors.astype(float) ** 2).sum(1)
                 # Floats multiply faster and are exact while every sum stays below 2^53.
@@ -94,13 +95,19 @@ def _searcher(queries: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]], k:
                     bounds = (squares + length - gap * gap) / 2
                     bounds += 1e-9 * (squares + length) + 1e-6  # above any rounding error of the bound
                     q = query.astype(float) if exact else query
-                    out += [(query_id, int(s), i) for s, i in best_of(q, query_id, bounds, ids, fast, k)]
+                    out += [(query_id, int(s), ids[i], rows[i]) for s, i in best_of(q, query_id, bounds, ids, fast, k)]
             if out:
-                a, b, c = zip(*out)
-                yield pa.record_batch([pa.array(x, pa.int64()) for x in (a, b, c)], ["query_id", "score", "vec_id"])
+                yield pa.record_batch([pa.array(x, pa.int64()) for x in zip(*out)], ["query_id", "score", "vec_id", "row"])
     return run
 
 
+def _ranked(hits: DataFrame, k: int) -> DataFrame:
+    """The best k candidate rows of each query_id, each with its highest score."""
+    once = hits.groupBy("query_id", "vec_id", "row").agg(F.max("score").alias("score"))
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id", "row")).alias("rank")
+    return once.select("*", place).where(F.col("rank") <= k)
+
+
 def usable(vector: Column) -> Column:
     """The vector has no null and no component that isn't a finite number."""
     return vector.isNotNull() & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
@@ -112,7 +119,9 @@ def top_products(spark: SparkSession, vectors: DataFrame, k: int = K, every: int
     ``vectors`` has vec_id and embedding. Components x become floor(1024 x). Queries are
     the rows whose vec_id is divisible by ``every``; candidates are all rows with another
     vec_id and as many components. Returns query_id, rank from 1, vec_id and score, ties
-    to the smaller vec_id; repeated candidate rows count once each. Rows with a null
+    to the smaller vec_id; repeated candidate rows count once each. Repeated query rows are
+    one query. So are rows with one vec_id and different vectors: a candidate's score is
+    then its highest product with any of them. Rows with a null
     vec_id, a null vector or a component that is null or not finite take no part.
     """
     ship_code(spark)
@@ -123,19 +132,18 @@ def top_products(spark: SparkSession, vectors: DataFrame, k: int = K, every: int
     chosen = good.withColumn("n", F.row_number().over(by_width)).where(F.col("n") <= PIVOTS).collect()
     pivots = {w: np.array([r["v"] for r in chosen if r["width"] == w], dtype=float) for w in {r["width"] for r in chosen}}
     table = _with_pivot_table(spark, good, pivots)
-    queries = table.where(F.pmod("vec_id", F.lit(every)) == 0)
+    queries = materialize(spark, table.where(F.pmod("vec_id", F.lit(every)) == 0).select("vec_id", "width", "v", "d").distinct(), "queries")
     blocks = -(-queries.count() // QUERY_BLOCK)
     found = []
     for b in range(blocks):
-        block = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == b).collect()
+        block = queries.where(F.pmod(F.xxhash64("vec_id", "v"), F.lit(blocks)) == b).collect()
         parts = {w: [r for r in block if r["width"] == w] for w in {r["width"] for r in block}}
         arrays = {w: (np.array([r["vec_id"] for r in rows]), np.array([r["v"] for r in rows], dtype=np.int64),
                       np.array([r["d"] for r in rows])) for w, rows in parts.items()}
-        best = table.mapInArrow(_searcher(arrays, k), "query_id long, score long, vec_id long")
-        place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
-        found.append(materialize(spark, best.select("*", place).where(F.col("rank") <= k), "top-products"))
-    empty = spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    out = empty
+        hits = table.mapInArrow(_searcher(arrays, k), "query_id long, score long, vec_id long, row long")
+        found.append(materialize(spark, _ranked(hits, k), "top-products"))
+    out = spark.createDataFrame([], "query_id long, rank int, vec_id long, score long, row long")
     for part in found:
-        out = out.unionByName(part.select("query_id", "rank", "vec_id", "score"))
-    return out
+        out = out.unionByName(part)
+    # The vectors of one vec_id can lie in different blocks.
+    return (_ranked(out, k) if blocks > 1 else out).select("query_id", "rank", "vec_id", "score")

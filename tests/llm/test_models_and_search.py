@@ -103,6 +103,22 @@ def test_top_products_are_exact(spark):
     assert topk.top_products(spark, df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block", [4096, 2])
+def test_repeated_queries_are_one(spark, monkeypatch, block):
+    monkeypatch.setattr(topk, "QUERY_BLOCK", block)
+    draw = np.random.default_rng(3)
+    rows = [(i, draw.normal(0, 0.2, 8).tolist()) for i in range(1, 90)]
+    queries = [(0, draw.normal(0, 0.2, 8).tolist())] * 12 + [(100, draw.normal(0, 0.2, 8).tolist()) for _ in range(5)]
+    whole = lambda v: np.floor(1024 * np.array(v)).astype(int)
+    expected = []
+    for q in (0, 100):
+        mine = [whole(v) for i, v in queries if i == q]
+        scores = sorted((-max(int(whole(v) @ m) for m in mine), i) for i, v in rows + queries if i != q)
+        expected += [(q, r, i, -s) for r, (s, i) in enumerate(scores[:10], 1)]
+    df = spark.createDataFrame(rows + queries, "vec_id long, embedding array<double>").repartition(4)
+    assert sorted(tuple(r) for r in topk.top_products(spark, df).collect()) == expected
+
+
 def test_blocks_of_faulty_pages():
     page = '<p>One <b>tw</b>o&nbsp;&amp; th<p>next<br>line<script>var a="</p>";</script> <!-- no > --> x < y &am'
     assert [b.text for b in html_blocks.blocks(page)] == ["One two & th", "next", "line x < y &am"]
