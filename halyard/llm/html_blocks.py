@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from typing import NamedTuple
 
 PART = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>|<[a-zA-Z][^<>]*>""", re.S)
@@ -15,6 +16,15 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 
+# Elements whose end tag may be left out: each closes the open ones of the kinds listed for it, in the same list or table.
+ENDS = {"li": ("li",), "dt": ("dt",), "dd": ("dt",), "option": ("option",), "td": ("td",), "th": ("td",), "tr": ("tr", "td"),
+        **dict.fromkeys(("thead", "tbody", "tfoot"), ("tbody", "tr", "td"))}
+TABLE_KINDS = {"td", "tr", "tbody"}
+# Blocks that may stand open between an item and the next one; any other block begins a scope of its own.
+LOOSE = {"p", "div", "address"}
+# Names on a path; elements further in are matched with their end tags, but add no more names.
+PATH_NAMES = 1024
+
 
 class Block(NamedTuple):
     path: frozenset[str]
@@ -27,6 +37,28 @@ def _names(tag: str, attributes: str) -> frozenset[str]:
     return frozenset([tag, *(w.rstrip("s") for w in words)])
 
 
+class Element(NamedTuple):
+    """An open element; ``items`` has the place in the stack of the open item of each kind that a next one would close."""
+
+    tag: str
+    path: frozenset[str]
+    items: dict[str, int]
+
+
+def _inside(outer: Element | None, tag: str, attributes: str, place: int) -> Element:
+    path, items = (outer.path, outer.items) if outer else (frozenset(), {})
+    names = _names(tag, attributes)
+    if not names <= path and len(path) < PATH_NAMES:
+        path = path | names
+    if tag == "table":
+        items = {}
+    elif items and tag not in INLINE and tag not in LOOSE:
+        items = {k: i for k, i in items.items() if k in TABLE_KINDS}
+    if tag in ENDS:
+        items = items | {ENDS[tag][0]: place}
+    return Element(tag, path, items)
+
+
 def blocks(page: str | None) -> list[Block]:
     """The visible text blocks in page order, character references decoded, white space made single.
 
@@ -35,7 +67,8 @@ def blocks(page: str | None) -> list[Block]:
     page = page or ""
     out: list[Block] = []
     text: list[str] = []
-    stack: list[tuple[str, frozenset[str]]] = []
+    stack: list[Element] = []
+    opened: Counter[str] = Counter()
     at = 0
 
     def flush() -> None:
@@ -43,7 +76,16 @@ def blocks(page: str | None) -> list[Block]:
             joined = " ".join("".join(text).split())
             text.clear()
             if joined:
-                out.append(Block(stack[-1][1] if stack else frozenset(), joined))
+                out.append(Block(stack[-1].path if stack else frozenset(), joined))
+
+    def close(place: int) -> None:
+        for e in stack[place:]:
+            opened[e.tag] -= 1
+        del stack[place:]
+
+    def close_last(tag: str) -> None:
+        if opened[tag] > 0:
+            close(next(i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == tag))
 
     while at < len(page):
         m = PART.search(page, at)
@@ -58,23 +100,19 @@ def blocks(page: str | None) -> list[Block]:
         if tag not in INLINE and tag not in UNSEEN:
             flush()
         if m[1]:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == tag:
-                    del stack[i:]
-                    break
+            close_last(tag)
         elif tag in UNSEEN and not m[3].endswith("/"):
             end = re.compile(f"</{tag}\\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif tag not in VOID:
             if tag not in INLINE:
                 # A paragraph ends where the next block begins, whether or not it was closed.
-                for i in range(len(stack) - 1, -1, -1):
-                    if stack[i][0] == "p":
-                        del stack[i:]
-                        break
-                    if stack[i][0] not in INLINE:
-                        break
-            if len(stack) < 256:
-                stack.append((tag, _names(tag, m[3]) | (stack[-1][1] if stack else frozenset())))
+                close_last("p")
+            if tag in ENDS and stack:
+                places = [stack[-1].items[k] for k in ENDS[tag] if k in stack[-1].items]
+                if places:
+                    close(min(places))
+            stack.append(_inside(stack[-1] if stack else None, tag, m[3], len(stack)))
+            opened[tag] += 1
     flush()
     return out

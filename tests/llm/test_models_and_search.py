@@ -126,6 +126,24 @@ def test_blocks_of_faulty_pages():
     assert html_blocks.blocks("<p>a<script>never closed")[0].text == "a"
 
 
+@pytest.mark.parametrize("many", [
+    "<ul>" + "<li>item <b>x</b>" * 400 + "</ul>", "<table>" + "<tr><td>a<td>b" * 300 + "</table>",
+    "<dl>" + "<dt>a<dd>b" * 300 + "</dl>", "<div>" * 400 + "deep" + "</div>" * 400,
+    "<ul>" + "<li>item" * 400 + '<div class="advert">Buy</div></ul>'])
+def test_long_lists_and_deep_pages_keep_their_paths(many):
+    page = f'<div class="article"><p>First{many}<div class="advert">Buy</div><p>Last</div><p>Outside'
+    found = {b.text: b.path for b in html_blocks.blocks(page)}
+    assert "advert" in found["Buy"] and "article" in found["Buy"]
+    assert found["Last"] == {"div", "article", "p"} and found["Outside"] == {"p"}
+
+
+def test_items_close_the_one_before():
+    page = "<ul><li class=one>a<ul><li class=in>b</ul>c<li class=two>d</ul><table><tr class=r><td class=x>e<table><td>f</table>g<tr><th>h</table>"
+    found = {b.text: b.path for b in html_blocks.blocks(page)}
+    assert "one" in found["b"] and "in" not in found["c"] and "one" in found["c"] and found["d"] == {"ul", "li", "two"}
+    assert "x" in found["f"] and "x" in found["g"] and found["h"] == {"table", "tr", "th"}
+
+
 def test_main_text(spark, sf001):
     pages = spark.read.parquet(os.path.join(sf001, "pages.parquet"))
     labeller = main_text.fit_labeller(pages)
