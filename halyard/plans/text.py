@@ -18,6 +18,7 @@ from halyard.operators import segment as seg
 from halyard.operators import sentiment as senti
 from halyard.operators.lexicon import normalize_lexicon
 from halyard.plans.sinks import job_folder, write_table
+from halyard.session import materialize
 from halyard.sources import read_table
 
 TOP_WORDS = 20
@@ -200,14 +201,14 @@ def _letter_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_frequency_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most frequent words per feed (norms with a letter), with their share."""
-    counts = _letter_tokens(spark, data_dir).groupBy("feed", "norm").agg(F.count(F.lit(1)).alias("n"))
-    # The window holds one row per distinct word of a feed (its vocabulary), never
-    # one row per token: the counts are combined map-side before the shuffle.
-    per_feed = Window.partitionBy("feed")
-    ranked = counts.withColumn(
-        "rank", F.row_number().over(per_feed.orderBy(F.col("n").desc(), F.col("norm")))
-    ).withColumn("_total", F.sum("n").over(per_feed))
-    return ranked.where(F.col("rank") <= TOP_WORDS).select(
+    counts = materialize(
+        spark, _letter_tokens(spark, data_dir).groupBy("feed", "norm").agg(F.count(F.lit(1)).alias("n")), "word-counts")
+    # The window has the rank alone, so that Spark cuts every task's words to the top
+    # before the shuffle; the totals are one row per feed.
+    order = Window.partitionBy("feed").orderBy(F.col("n").desc(), F.col("norm"))
+    top = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TOP_WORDS)
+    totals = counts.groupBy(F.col("feed").alias("_feed")).agg(F.sum("n").alias("_total"))
+    return top.join(F.broadcast(totals), F.col("feed").eqNullSafe(F.col("_feed"))).select(
         "feed", F.col("rank").cast("int"), "norm", "n", (F.col("n") / F.col("_total")).alias("share")
     )
 

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from halyard.operators import corpus as corp
+from halyard.plans import text
 from halyard.session import scratch_path
 from halyard.sources import read_table
 
@@ -77,3 +78,11 @@ def test_audit_accounts_for_every_row(spark, odd):
     assert audit.agg(F.sum("n_copies")).first()[0] == raw.count()
     assert audit.count() == raw.select("doc_id", "revision").distinct().count()
     assert {r.status for r in audit.select("status").distinct().collect()} <= {"blank", "out_of_order", "ok"}
+
+
+def test_frequent_words_are_cut_before_the_shuffle(spark, odd):
+    top = text.token_frequency_top(spark, odd)
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
+    rows = top.collect()
+    assert rows and max(r["rank"] for r in rows) <= text.TOP_WORDS
