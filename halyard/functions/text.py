@@ -1,9 +1,9 @@
 """Column functions for segmenting and normalising text.
 
-All patterns avoid look-around so that the same text works in Java regular
-expressions (Spark) and RE2 (DuckDB, used by the SQL checks). White space is the
-Unicode ``White_Space`` property, spelled out because ``\\s`` means ASCII space in
-both engines.
+Groups are repeated possessively (``++``): Java keeps a stack frame for every repetition
+that it might have to undo, and a text with a very long run would exhaust the stack.
+White space is the Unicode ``White_Space`` property, spelled out because ``\\s`` means
+ASCII space in Java's regular expressions.
 """
 
 from __future__ import annotations
@@ -21,12 +21,16 @@ ABBREVIATIONS = ["Dr", "Mr", "Mrs", "Ms", "Prof", "St"]
 # A character that can end a sentence: the '.' of an abbreviation can't.
 TERMINATOR = r"(?:[!?]|(?<!(?:\A|[" + WS + r"])(?:" + "|".join(ABBREVIATIONS) + r"))\.)"
 
+# A whole run of them. It is tried only where it starts and never given back, so that time
+# and stack stay bounded on texts with very long runs.
+TERMINATORS = r"(?<!" + TERMINATOR + r")" + TERMINATOR + r"++"
+
 # A sentence: either a bare run of terminators followed by white space or the end,
 # or a non-space start followed lazily by text up to the first terminator run that
 # is followed by white space, a line break, or the end of the text.
 SENTENCE_PATTERN = (
-    TERMINATOR + r"+(?:[" + WS + r"]|\z)"
-    r"|[^" + WS + r"][^\n]*?(?:" + TERMINATOR + r"+(?:[" + WS + r"]|\z)|\n|\z)"
+    TERMINATORS + r"(?:[" + WS + r"]|\z)"
+    r"|[^" + WS + r"][^\n]*?(?:" + TERMINATORS + r"(?:[" + WS + r"]|\z)|\n|\z)"
 )
 
 TRAILING_WS_PATTERN = r"[" + WS + r"]+\z"
@@ -36,7 +40,7 @@ EDGE_WS_PATTERN = r"\A[" + WS + r"]+|[" + WS + r"]+\z"
 # run (isn't); any other non-space character stands alone.
 _APOS = "'\u2019"
 TOKEN_PATTERN = (
-    r"[\p{L}\p{N}]*\p{L}(?:[" + _APOS + r"]\p{L}(?:[\p{L}\p{N}]*\p{L})?)+[\p{L}\p{N}]*"
+    r"[\p{L}\p{N}]*\p{L}(?:[" + _APOS + r"]\p{L}(?:[\p{L}\p{N}]*\p{L})?)++[\p{L}\p{N}]*"
     r"|[\p{L}\p{N}]+"
     r"|[^" + WS + r"]"
 )

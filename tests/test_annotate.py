@@ -10,73 +10,73 @@ from halyard.operators import segment as seg
 from halyard.plans import annotate as pa
 from halyard.plans.text import _sentences
 
-# Made-up word lists and sentences for the test.
-GAZ = [("Quillmark Harbour", "ORGANIZATION"), ("quillmark  harbour", "ORGANIZATION"), ("Norvale", "LOCATION"),
-       ("Varnholt", "PERSON"), ("Varnholt Polytechnic", "ORGANIZATION"), ("Lucy", "PERSON"), ("", "PERSON"),
-       ("Nowhere", None)]
-TAGS = [(1, 1, "Quillmark", "NNP", "a"), (1, 2, "Harbour", "NNP", "a"), (1, 3, "is", "VBZ", "a"),
-        (1, 4, "moored", "VBN", "a"), (1, 5, "in", "IN", "a"), (1, 6, "Norvale", "NNP", "a"),
-        (1, 7, ".", ".", "a"), (2, 1, "your", "PRP$", "b"), (2, 2, "boats", "NNS", "b"), (2, 3, "should", "MD", "b"),
-        (2, 4, "sail", "VB", "b"), (2, 5, "here", "RB", "b"), (3, 1, "It", "PRP", "b"), (3, 2, "can", "MD", "b"),
-        (3, 3, "carry", "VB", "b"), (3, 4, "passengers", "NNS", "b")]
-SENTS = [(1, "Quillmark Harbour is moored in Norvale."), (2, "your boats should sail here"),
-         (3, "sail your boats here! It can carry several passengers."), (4, "Varnholt Polytechnic met Varnholt in May 2026.")]
+# Made-up word lists and sentences for the test: each sentence stands for the rules named beside it.
+GAZ = [("Tolvane", "PERSON"), ("Tolvane Glassworks", "ORGANIZATION"), ("TOLVANE   glassworks", "ORGANIZATION"),
+       ("Glassworks Lane", "LOCATION"), ("Ostrey", "LOCATION"), ("", "LOCATION"), ("Kettle", None)]
+TAGS = [("the", "DT"), ("old", "JJ"), ("ferries", "NNS"), ("left", "VBD"), ("quietly", "RB"), ("geese", "NNS"), ("ate", "VBD")]
+SENTS = [
+    (11, "At 7 the owner, Tolvane, shut Tolvane Glassworks Lane"),  # the longest phrase wins, then the earlier one
+    (12, "ostrey froze every January"),  # case doesn't matter; months are dates
+    (13, "The old ferries left quietly. Geese ate"),  # two sentences of different length
+]
 
 
 @pytest.fixture(scope="module")
 def annotated(spark):
-    docs = spark.createDataFrame(SENTS, "doc_id long, text string")
-    sentences = seg.sentence_rows(docs)
+    sentences = seg.sentence_rows(spark.createDataFrame(SENTS, "doc_id long, text string"))
     tokens = seg.token_rows(sentences)
     gaz = lx.normalize_gazetteer(spark.createDataFrame(GAZ, "phrase string, entity string"))
     matches = ann.gazetteer_matches(sentences, gaz, 2)
-    lexicon = lx.learn_pos_lexicon(spark.createDataFrame(TAGS, "sent_id long, tok_idx int, word string, tag string, annotator string"))
-    tagged = ann.pos_tags(tokens, lexicon)
-    return sentences, tokens, matches, tagged
+    rows = [(n, 1, word, tag, "a") for n, (word, tag) in enumerate(TAGS)]
+    lexicon = lx.learn_pos_lexicon(spark.createDataFrame(rows, "sent_id long, tok_idx int, word string, tag string, annotator string"))
+    return sentences, tokens, matches, ann.pos_tags(tokens, lexicon)
 
 
 def test_entities(annotated):
-    sentences, tokens, matches, _ = annotated
-    ents = {(r.doc_id, r.tok_idx): r.entity for r in ann.entity_tags(tokens, matches).where("sent_num = 1").collect()}
-    assert [ents[(1, i)] for i in range(1, 8)] == ["ORGANIZATION", "ORGANIZATION", "O", "O", "O", "LOCATION", "O"]
-    assert [ents[(4, i)] for i in range(1, 9)] == ["ORGANIZATION", "ORGANIZATION", "O", "PERSON", "O", "DATE", "NUMBER", "O"]
-    mentions = {(r.doc_id, r.start_idx): r.mention for r in ann.entity_mentions(ann.covered_tokens(matches)).collect()}
-    assert mentions == {(1, 1): "Quillmark Harbour", (1, 6): "Norvale", (4, 1): "Varnholt Polytechnic",
-                        (4, 4): "Varnholt"}
-
-
-def test_sentences_and_token_positions(spark, annotated):
-    sentences, tokens, _, tagged = annotated
-    assert sentences.where("doc_id = 3").count() == 2
-    lem = ann.lemmas(tagged, spark.createDataFrame([("can", "MD", "can")], "word string, tag string, lemma string"))
-    at = {(r.doc_id, r.sent_num): (r.word, r.lemma) for r in ann.token_at(sentences, lem, 1).collect()}
-    assert at[(3, 1)][0] == "your" and at[(3, 2)][0] == "can"
-    assert at[(1, 1)] == ("Harbour", "harbour")
-    at2 = {(r.doc_id, r.sent_num): r.lemma for r in ann.token_at(sentences, lem, 2).collect()}
-    assert at2[(3, 1)] == "boat" and at2[(3, 2)] == "carry"
-    assert all(r.word is None for r in ann.token_at(sentences, lem, 40).collect())
-
-
-def test_span_head_and_tree(spark, annotated):
+    _, tokens, matches, _ = annotated
+    found = {(r.doc_id, r.word, r.tok_idx): r.entity for r in ann.entity_tags(tokens, matches).where("entity <> 'O'").collect()}
+    assert found == {
+        (11, "7", 2): "NUMBER", (11, "Tolvane", 6): "PERSON", (11, "Tolvane", 9): "ORGANIZATION",
+        (11, "Glassworks", 10): "ORGANIZATION", (11, "Lane", 11): "LOCATION",
+        (12, "ostrey", 1): "LOCATION", (12, "January", 4): "DATE"}
+    mentions = {(r.doc_id, r.start_idx, r.end_idx, r.norm) for r in ann.entity_mentions(ann.covered_tokens(matches)).collect()}
+    assert mentions == {(11, 6, 6, "tolvane"), (11, 9, 10, "tolvane glassworks"), (11, 11, 11, "lane"), (12, 1, 1, "ostrey")}
+
+
+def test_token_at_a_position(spark, annotated):
+    sentences, _, _, tagged = annotated
+    lem = ann.lemmas(tagged, spark.createDataFrame([("geese", "NNS", "goose")], "word string, tag string, lemma string"))
+
+    def at(position):
+        return {r.sent_num: (r.word, r.lemma) for r in ann.token_at(sentences, lem, position).where("doc_id = 13").collect()}
+
+    assert at(0) == {1: ("The", "the"), 2: ("Geese", "goose")}
+    assert at(2) == {1: ("ferries", "ferry"), 2: (None, None)}
+
+
+def test_span_heads(spark, annotated):
     _, _, _, tagged = annotated
-    edges = rel.dependency_edges(tagged)
-    spans = spark.createDataFrame([(1, 2, 1, 0, 2), (2, 2, 1, 2, 1)],
-                                  "span_id long, doc_id long, sent_num int, span_start int, span_end int")
-    heads = {r.span_id: r for r in rel.span_heads(spans, tagged, edges).collect()}
-    assert heads[1].valid and heads[1].head_index == 1 and heads[1].head_word == "boats"
-    assert not heads[2].valid
-    per_sentence = {}
-    for r in edges.collect():
-        per_sentence.setdefault((r.doc_id, r.sent_num), {})[r.target_index] = r.source_index
-    n_tokens = {(r.doc_id, r.sent_num): r.n for r in tagged.groupBy("doc_id", "sent_num").agg(F.count("*").alias("n")).collect()}
-    for key, heads_of in per_sentence.items():
-        assert len(heads_of) == n_tokens[key] - 1
-        for t in heads_of:
-            seen, cur = set(), t
-            while cur in heads_of:
-                assert cur not in seen
-                seen.add(cur)
-                cur = heads_of[cur]
+    spans = [(1, 13, 1, 0, 3), (2, 13, 1, 0, 5), (3, 13, 2, 1, 1), (4, 13, 2, 0, 3), (5, 13, 9, 0, 1)]
+    df = spark.createDataFrame(spans, "span_id long, doc_id long, sent_num int, span_start int, span_end int")
+    heads = {r.span_id: (r.valid, r.head_index, r.head_word) for r in rel.span_heads(df, tagged, rel.dependency_edges(tagged)).collect()}
+    nothing = (False, None, None)
+    assert heads == {1: (True, 2, "ferries"), 2: (True, 3, "left"), 3: nothing, 4: nothing, 5: nothing}
+
+
+def test_dependencies_form_a_tree(annotated):
+    tagged = annotated[3]
+    heads, sizes = {}, {}
+    for r in rel.dependency_edges(tagged).collect():
+        heads.setdefault((r.doc_id, r.sent_num), {})[r.target_index] = r.source_index
+    for r in tagged.groupBy("doc_id", "sent_num").agg(F.count("*").alias("n")).collect():
+        sizes[r.doc_id, r.sent_num] = r.n
+    for sentence, n in sizes.items():
+        up = heads[sentence]
+        assert len(up) == n - 1
+        for token in up:
+            for _ in range(n):
+                token = up.get(token, token)
+            assert token not in up  # every way up ends at the root
 
 
 def test_mention_routes_agree(spark, odd):

@@ -71,3 +71,14 @@ def test_tokens_reuse_document_partitioning(spark, sf001, capsys):
     seg.token_rows(seg.sentence_rows(docs)).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_very_long_runs(spark):
+    """Long runs of dots and of joined letters neither exhaust the stack nor take long."""
+    n = 100_000
+    texts = {"dots": "." * n, "dots and a letter": "." * n + "x", "joined": "x'" * n + "x", "both": "a" + "." * n + " b'" + "c'd" * n}
+    df = spark.createDataFrame(list(texts.items()), "name string, text string")
+    s = tx.split_sentences(F.col("text"))
+    got = {r.name: (r.sentences, r.tokens) for r in df.select(
+        "name", F.size(s).alias("sentences"), F.size(tx.tokenize(F.col("text"))).alias("tokens")).collect()}
+    assert got == {"dots": (1, n), "dots and a letter": (1, n + 1), "joined": (1, 1), "both": (2, n + 2)}
