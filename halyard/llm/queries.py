@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from halyard.llm.line_dedup import remove_repeated_chunks
 from halyard.llm.main_text import extract_main_text
 from halyard.llm.mixing import plan_mix
+from halyard.llm.packing import pack_documents
 from halyard.llm.passage_quality import fit_quality, score_quality
 from halyard.llm.pieces import encoding_digests
 from halyard.llm.quality_rules import judge_documents
@@ -20,11 +21,16 @@ from halyard.llm.toxicity import fit_toxicity, score_toxicity
 from halyard.sources import read_table, table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """Path of a vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def piece_model(folder: str | None = None) -> str:
-    """Path of the SentencePiece model in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    return tokenizer_file(PIECE_MODEL, folder)
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +85,8 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding_digests(spark, read_table(spark, data_dir, "documents"), piece_model())
+
+
+def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = read_table(spark, data_dir, "documents")
+    return pack_documents(spark, docs, tokenizer_file(BYTE_RANKS)).drop("ids")
