@@ -37,6 +37,17 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("tag", T.StringType()),
         T.StructField("annotator", T.StringType()),
     ]),
+    "parsed_texts": T.StructType([
+        T.StructField("text_id", T.LongType()),
+        T.StructField("sent_num", T.IntegerType()),
+        T.StructField("tok_idx", T.IntegerType()),
+        T.StructField("word", T.StringType()),
+        T.StructField("tag", T.StringType()),
+        T.StructField("head_idx", T.IntegerType()),
+        T.StructField("relation", T.StringType()),
+        T.StructField("chain", T.IntegerType()),
+        T.StructField("annotator", T.StringType()),
+    ]),
     "point_lines": T.StructType([
         T.StructField("line_id", T.LongType()),
         T.StructField("dataset", T.StringType()),
