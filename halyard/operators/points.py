@@ -34,12 +34,16 @@ def _number(text: F.Column) -> F.Column:
 def checked_lines(lines: DataFrame) -> DataFrame:
     """Distinct lines with ``label``, ``features``, ``n_fields`` and ``_fail`` (first failed
     rule before the width check, or null)."""
-    distinct = lines.distinct()
+    return checked_rows(lines.distinct())
+
+
+def checked_rows(lines: DataFrame) -> DataFrame:
+    """``checked_lines`` for rows that are each a line of their own, equal or not."""
     parts = F.split(F.col("line"), ",", -1)
     label_txt = trim_ws(parts.getItem(0))
     feat_txt = F.regexp_replace(F.get(parts, 1), r" +\z", "")
     fields = F.when(feat_txt == "", F.array().cast("array<string>")).otherwise(F.split(feat_txt, " ", -1))
-    t = distinct.select(
+    t = lines.select(
         *lines.columns,
         F.coalesce(F.instr(F.col("line"), ",") > 0, F.lit(False)).alias("_has_comma"),
         _number(label_txt).alias("label"),

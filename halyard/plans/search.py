@@ -11,8 +11,10 @@ from halyard.functions import draws as dr
 from halyard.operators import evolve as ev
 from halyard.operators import knapsack as ks
 from halyard.operators import population as popops
-from halyard.session import scratch_path
+from halyard.operators.numbering import numbered
+from halyard.operators.optimum import best_totals
 from halyard.plans.sinks import job_folder, write_table
+from halyard.session import materialize, scratch_path
 from halyard.sources import read_table
 
 # Seed of every random draw made by the search queries.
@@ -336,3 +338,47 @@ def search_resume(spark: SparkSession, data_dir: str, table_dir: str | None = No
     resumed = start.groupBy("run_id").agg(F.max("round_done").alias("resumed_from"))
     return _winners(final, runs).join(resumed, "run_id").select(
         "run_id", "island", F.col("resumed_from").cast("int"), "genes", "fitness", "total_weight", "feasible")
+
+
+def run_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every run's best individual over all islands beside the exact optimum of its problem, closest first.
+
+    Runs the island search first (see ``knapsack_island_search`` for what it writes).
+    """
+    winners = knapsack_island_search(spark, data_dir, out_dir)
+    order = F.struct(-F.col("fitness"), F.col("island"))
+    best = winners.groupBy("run_id").agg(F.min_by(F.struct("island", "genes", "fitness", "total_weight", "feasible"), order).alias("b"))
+    runs = materialize(spark, _search_runs(spark, data_dir), "search-runs")
+    scored = best.select("run_id", "b.*").join(
+        runs.select("run_id", "problem_id", "max_weight"), "run_id").join(best_totals(runs), ["problem_id", "max_weight"])
+    gap = F.col("optimum") - F.col("fitness")
+    share = F.when(gap == 0, 0.0).when(F.col("optimum") != 0, gap / F.col("optimum"))
+    scored = scored.select("run_id", "problem_id", "island", "genes", "fitness", "total_weight", "feasible", "optimum",
+                           gap.alias("gap"), share.alias("gap_share"))
+    return numbered(spark, scored, [F.asc_nulls_last("gap_share"), "run_id"]).withColumn("place", F.col("place") + 1).drop("n")
+
+
+MIXED, TOP_ONLY = popops.STRATEGIES, [("top", "one_point")]
+
+
+def search_comparison(spark: SparkSession, data_dir: str, strategy_lists: dict[str, ev.Strategies] | None = None,
+                      replacements: tuple[str, ...] = ("elitist", "worst", "random"), table_dir: str | None = None) -> DataFrame:
+    """Every run searched once with each pair of a strategy list and a replacement rule, all in one job.
+
+    Returns the best individual of each search, and its place among those of the run.
+    """
+    lists = strategy_lists or {"mixed": MIXED, "top": TOP_ONLY}
+    for strategies in lists.values():
+        for rule in replacements:
+            ev.check_rules(strategies, rule)
+    rules = F.array(*[F.struct(F.lit(name).alias("name"), ev.strategy_list(s).alias("strategies"), F.lit(rule).alias("replacement"))
+                      for name, s in lists.items() for rule in replacements])
+    runs = _search_runs(spark, data_dir).select("*", F.explode(rules).alias("rule")).select("*", "rule.*").drop("rule")
+    # Each search is a run of its own, with its own number.
+    searches = numbered(spark, runs.withColumnRenamed("run_id", "of_run"), ["of_run", "name", "replacement"]).withColumnRenamed("place", "run_id")
+    final = _final_population(spark, searches, table_dir)
+    best = final.groupBy("run_id").agg(F.min_by(F.struct("genes", "fitness", "total_weight"), F.struct(-F.col("fitness"), "island", "ind_id")).alias("b"))
+    rows = searches.select("run_id", "of_run", "name", "replacement", "max_weight").join(best, "run_id")
+    place = F.rank().over(Window.partitionBy("of_run").orderBy(F.desc("b.fitness")))
+    return rows.select(F.col("of_run").alias("run_id"), F.col("name").alias("strategies"), "replacement", "b.*",
+                       (F.col("b.total_weight") <= F.col("max_weight")).alias("feasible"), place.alias("place"))
