@@ -70,119 +70,53 @@ def lemmas(tagged_tokens: DataFrame, word_forms: DataFrame) -> DataFrame:
     return t.withColumn("lemma", F.lower(lemma)).drop("_irregular")
 
 
-def gazetteer_matches(sentences: DataFrame, gazetteer: DataFrame, max_len: int) -> DataFrame:
-    """All runs of consecutive tokens whose norms equal a phrase: ``doc_id, sent_num,
-    start (1-based tok_idx), n_tok, entity``.
+def entity_tags(tokens: DataFrame, gazetteer: DataFrame, longest: int) -> DataFrame:
+    """Every token with ``entity`` and ``match_start``, the place where its phrase begins.
 
-    Candidate n-grams (up to ``max_len`` tokens) are built inside each sentence's
-    token array and exploded as small structs, so the array is never copied per
-    row; the gazetteer side is broadcast after a size check.
-    """
-    words = tokenize(F.col("sentence"))
-    s = sentences.select("doc_id", "sent_num", words.alias("words")).select(
-        "doc_id", "sent_num", "words", F.transform("words", lambda w: normalize_word(w)).alias("norms"))
-    grams = F.flatten(F.transform(
-        F.sequence(F.lit(0), F.size("norms") - 1),
-        lambda i: F.transform(
-            F.sequence(F.lit(1), F.least(F.lit(max_len), F.size("norms") - i)),
-            lambda n: F.struct(
-                (i + 1).alias("start"), n.alias("n_tok"),
-                F.array_join(F.slice("norms", i + 1, n), " ").alias("key"),
-                F.slice("words", i + 1, n).alias("match_words"),
-            ),
-        ),
-    ))
-    cands = s.where(F.size("norms") > 0).select(
-        "doc_id", "sent_num", F.explode(grams).alias("g")).select(
-        "doc_id", "sent_num", "g.start", "g.n_tok", "g.key", "g.match_words")
-    return cands.join(small_side(gazetteer), ["key", "n_tok"]).select(
-        "doc_id", "sent_num", F.col("start").cast("int").alias("start"), "n_tok", "entity", "match_words")
-
-
-def gazetteer_matches_from_tokens(tokens: DataFrame, gazetteer: DataFrame, max_len: int) -> DataFrame:
-    """The same matches as ``gazetteer_matches``, from the token table.
-
-    The next ``max_len - 1`` norms and words of every token come from ``lead`` over the
-    sentence (a local sort: tokens are already partitioned by document). Only tokens
-    whose norm starts some phrase (a broadcast semi-join) expand into candidates of
-    1 .. ``max_len`` tokens, which then meet the gazetteer in a broadcast equi-join.
-    """
-    sent = Window.partitionBy("doc_id", "sent_num").orderBy("tok_idx")
-    later = range(1, max_len)
-    t = tokens.select(
-        "doc_id", "sent_num", "tok_idx", "word", "norm",
-        *[F.lead("norm", j).over(sent).alias(f"_n{j}") for j in later],
-        *[F.lead("word", j).over(sent).alias(f"_w{j}") for j in later],
-    )
-    firsts = small_side(gazetteer.select(F.split("key", " ").getItem(0).alias("norm")).distinct())
-    t = t.join(firsts, "norm", "left_semi")
-    options = []
-    for n in range(1, max_len + 1):
-        norms = [F.col("norm")] + [F.col(f"_n{j}") for j in range(1, n)]
-        words = [F.col("word")] + [F.col(f"_w{j}") for j in range(1, n)]
-        present = F.col(f"_n{n - 1}").isNotNull() if n > 1 else F.lit(True)
-        options.append(F.struct(
-            F.lit(n).alias("n_tok"),
-            F.when(present, F.concat_ws(" ", *norms)).alias("key"),
-            F.array(*words).alias("match_words"),
-        ))
-    cands = t.select("doc_id", "sent_num", F.col("tok_idx").alias("start"),
-                     F.explode(F.array(*options)).alias("g")).select(
-        "doc_id", "sent_num", "start", "g.n_tok", "g.key", "g.match_words").where(F.col("key").isNotNull())
-    return cands.join(small_side(gazetteer), ["key", "n_tok"]).select(
-        "doc_id", "sent_num", F.col("start").cast("int").alias("start"), "n_tok", "entity", "match_words")
-
-
-def covered_tokens(matches: DataFrame) -> DataFrame:
-    """Each token covered by a match, with the first-ranked match covering it.
-
-    Matches rank by more tokens first, then the earlier start, then the entity
-    name. Output: ``doc_id, sent_num, tok_idx, word, entity, match_start``.
-    """
-    covered = matches.select(
-        "doc_id", "sent_num",
-        F.posexplode("match_words").alias("_off", "word"),
-        F.struct((-F.col("n_tok")).alias("neg_len"), F.col("start"), F.col("entity")).alias("rank"),
-    ).withColumn("tok_idx", (F.col("rank.start") + F.col("_off")).cast("int"))
-    best = covered.groupBy(*TOKEN_KEY).agg(F.min(F.struct("rank", "word")).alias("best"))
-    return best.select(*TOKEN_KEY, F.col("best.word").alias("word"), F.col("best.rank.entity").alias("entity"),
-                       F.col("best.rank.start").cast("int").alias("match_start"))
+    ``gazetteer`` has the phrases' norms joined by spaces (``key``), their number ``n_tok``, up to
+    ``longest``, and their ``entity``. A token takes the longest phrase that covers it, then the
+    one that starts first, then the first entity name. Others: only digits NUMBER, a month
+    name DATE, else O.
 
-
-def entity_tags(tokens: DataFrame, matches: DataFrame) -> DataFrame:
-    """Every token with ``entity`` and ``match_start``.
-
-    A token takes the first-ranked match covering it (``covered_tokens``).
-    Uncovered tokens: only digits NUMBER, a month name DATE, else O.
+    The token rows stay one stream: the words ahead come from a window over the sentence, the
+    phrases of each length from a broadcast lookup, and the covering phrase from the same
+    window again.
     """
-    best = covered_tokens(matches).select(*TOKEN_KEY, F.col("entity").alias("_e"), "match_start")
-    t = tokens.join(best, TOKEN_KEY, "left")
+    sentence = Window.partitionBy("doc_id", "sent_num").orderBy("tok_idx")
+    t = tokens.withColumns({f"_n{j}": F.lead("norm", j).over(sentence) for j in range(1, longest)})
+    covering = []
+    for n in range(longest, 0, -1):
+        phrases = gazetteer.where(F.col("n_tok") == n).groupBy(F.col("key").alias("_key")).agg(F.min("entity").alias(f"_e{n}"))
+        norms = [F.col("norm"), *[F.col(f"_n{j}") for j in range(1, n)]]
+        t = t.join(small_side(phrases), F.when(norms[-1].isNotNull(), F.concat_ws(" ", *norms)) == F.col("_key"), "left").drop("_key")
+        start = F.when(F.col(f"_e{n}").isNotNull(), F.struct(F.col("tok_idx").alias("start"), F.col(f"_e{n}").alias("entity")))
+        covering.append(F.first(start, ignorenulls=True).over(sentence.rowsBetween(1 - n, 0)))
     fallback = (
         F.when(F.col("word").rlike(r"^\p{Nd}+$"), F.lit("NUMBER"))
         .when(F.lower(F.col("word")).isin(*MONTHS), F.lit("DATE"))
         .otherwise(F.lit("O"))
     )
-    return t.select(
-        *[c for c in tokens.columns],
-        F.coalesce(F.col("_e"), fallback).alias("entity"),
-        "match_start",
-    )
+    return t.withColumn("_match", F.coalesce(*covering)).select(
+        *tokens.columns, F.coalesce("_match.entity", fallback).alias("entity"), F.col("_match.start").alias("match_start"))
 
 
 NON_MENTION = ("NUMBER", "DATE", "O")
 
 
-def entity_mentions(tagged: DataFrame) -> DataFrame:
-    """Groups of tokens sharing a match start and entity, as 1-based inclusive ranges."""
+def entity_mentions(tagged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Groups of tokens sharing a match start and entity, as 1-based inclusive ranges.
+
+    ``keep`` names columns with one value per sentence that are passed on.
+    """
     m = tagged.where(F.col("match_start").isNotNull() & ~F.col("entity").isin(*NON_MENTION))
-    g = m.groupBy("doc_id", "sent_num", "match_start", "entity").agg(
+    g = m.groupBy("doc_id", "sent_num", "match_start", "entity", *keep).agg(
         F.min("tok_idx").alias("start_idx"), F.max("tok_idx").alias("end_idx"),
         F.array_sort(F.collect_list(F.struct("tok_idx", "word"))).alias("_w"),
     )
     mention = F.array_join(F.transform("_w", lambda x: x["word"]), " ")
     return g.select(
         "doc_id", "sent_num", F.col("start_idx").cast("int"), F.col("end_idx").cast("int"),
-        "entity", mention.alias("mention"), F.lower(mention).alias("norm"),
+        "entity", mention.alias("mention"), F.lower(mention).alias("norm"), *keep,
     )
 
 
@@ -190,12 +124,13 @@ def _field(name: str):
     return lambda x: x[name]
 
 
-def annotation_arrays(sentences: DataFrame, annotated: DataFrame) -> DataFrame:
-    """Per sentence, ordered arrays of words, tags, lemmas and entity tags."""
-    per_sent = annotated.groupBy("doc_id", "sent_num").agg(
-        F.array_sort(F.collect_list(F.struct("tok_idx", "word", "tag", "lemma", "entity"))).alias("_a"))
-    out = sentences.select("doc_id", "sent_num", F.col("sentence").alias("sen")).join(
-        per_sent, ["doc_id", "sent_num"], "left")
+def annotation_arrays(annotated: DataFrame) -> DataFrame:
+    """Per sentence, its text and the ordered arrays of words, tags, lemmas and entity tags.
+
+    ``annotated`` has the sentence's text in ``sentence``, at its first token at least.
+    """
+    out = annotated.groupBy("doc_id", "sent_num").agg(
+        F.max("sentence").alias("sen"), F.array_sort(F.collect_list(F.struct("tok_idx", "word", "tag", "lemma", "entity"))).alias("_a"))
     return out.select(
         "doc_id", "sent_num", "sen",
         *[F.transform("_a", _field(f)).alias(name)
@@ -203,11 +138,15 @@ def annotation_arrays(sentences: DataFrame, annotated: DataFrame) -> DataFrame:
     )
 
 
-def token_at(sentences: DataFrame, lemmatized: DataFrame, position: int) -> DataFrame:
-    """Word and lemma at a 0-based ``position`` of every sentence (null when absent)."""
-    at = lemmatized.where(F.col("tok_idx") == F.lit(position + 1)).select(
-        "doc_id", "sent_num", "word", "lemma")
-    return sentences.select("doc_id", "sent_num").join(at, ["doc_id", "sent_num"], "left")
+def token_at(sentences: DataFrame, pos_lexicon: DataFrame, word_forms: DataFrame, position: int) -> DataFrame:
+    """Word and lemma at a 0-based ``position`` of every sentence (null when absent).
+
+    The one word is taken from the sentence before anything is tagged.
+    """
+    word = F.get(tokenize(F.col("sentence")), F.lit(position))
+    one = sentences.select("doc_id", "sent_num", F.lit(position + 1).alias("tok_idx"), word.alias("word"))
+    tagged = pos_tags(one.withColumn("norm", normalize_word(F.col("word"))), pos_lexicon)
+    return lemmas(tagged, word_forms).select("doc_id", "sent_num", "word", "lemma")
 
 
 def span_tokens(spans: DataFrame, sentences: DataFrame) -> DataFrame:

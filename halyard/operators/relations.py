@@ -54,70 +54,56 @@ def dependency_edges(tagged: DataFrame) -> DataFrame:
     possessives and adjectives attach to the next noun; nouns to the nearest verb
     (the earlier one on equal distance); everything else to the root.
     """
-    t = tagged.select(*SENT, "tok_idx", "word", "tag")
+    t = with_heads(tagged).where(F.col("head").isNotNull())
+    return t.select(
+        *SENT,
+        F.col("head.word").alias("source"), F.col("head.tok_idx").cast("int").alias("source_index"),
+        _relation(F.col("tag"), F.col("tok_idx"), F.col("head.tok_idx"), _is_verb(F.col("head.tag"))).alias("relation"),
+        F.col("word").alias("target"), F.col("tok_idx").cast("int").alias("target_index"),
+        F.lit(1.0).alias("weight"),
+    )
+
+
+def with_heads(tagged: DataFrame) -> DataFrame:
+    """Tokens with their ``head`` (tok_idx, word, tag), null for the root; see ``dependency_edges``.
+
+    Windows carry the heads' words along with their places, so no token is looked up again.
+    """
     sent = Window.partitionBy(*SENT)
     fwd = sent.orderBy("tok_idx").rowsBetween(Window.unboundedPreceding, -1)
     back = sent.orderBy(F.col("tok_idx").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    verb_idx = F.when(_is_verb(F.col("tag")), F.col("tok_idx"))
-    noun_idx = F.when(_is_noun(F.col("tag")), F.col("tok_idx"))
-    t = (
-        t.withColumn("_first_verb", F.min(verb_idx).over(sent))
-        .withColumn("_last_noun", F.max(noun_idx).over(sent))
-        .withColumn("_prev_verb", F.last(verb_idx, ignorenulls=True).over(fwd))
-        .withColumn("_next_verb", F.last(verb_idx, ignorenulls=True).over(back))
-        .withColumn("_next_noun", F.last(noun_idx, ignorenulls=True).over(back))
-    )
-    root = F.coalesce(F.col("_first_verb"), F.col("_last_noun"), F.lit(1))
-    prev_gap = F.col("tok_idx") - F.col("_prev_verb")
-    next_gap = F.col("_next_verb") - F.col("tok_idx")
-    nearest_verb = (
-        F.when(F.col("_prev_verb").isNull(), F.col("_next_verb"))
-        .when(F.col("_next_verb").isNull(), F.col("_prev_verb"))
-        .when(prev_gap <= next_gap, F.col("_prev_verb"))
-        .otherwise(F.col("_next_verb"))
-    )
+    token = F.struct("tok_idx", "word", "tag")
+    verb, noun = F.when(_is_verb(F.col("tag")), token), F.when(_is_noun(F.col("tag")), token)
+    t = tagged.select(
+        *SENT, "tok_idx", "word", "tag",
+        F.coalesce(F.min(verb).over(sent), F.max(noun).over(sent), F.min(token).over(sent)).alias("_root"),
+        F.last(verb, ignorenulls=True).over(fwd).alias("_prev_verb"), F.last(verb, ignorenulls=True).over(back).alias("_next_verb"),
+        F.last(noun, ignorenulls=True).over(back).alias("_next_noun"))
+    prev_gap = F.col("tok_idx") - F.col("_prev_verb.tok_idx")
+    next_gap = F.col("_next_verb.tok_idx") - F.col("tok_idx")
+    nearest_verb = F.when(next_gap < prev_gap, F.col("_next_verb")).otherwise(F.coalesce("_prev_verb", "_next_verb"))
     head = (
         F.when(_is_modifier(F.col("tag")) & F.col("_next_noun").isNotNull(), F.col("_next_noun"))
         .when(_is_noun(F.col("tag")) & nearest_verb.isNotNull(), nearest_verb)
-        .otherwise(root)
-    )
-    t = t.withColumn("_root", root).withColumn("head_idx", head).where(F.col("tok_idx") != F.col("_root"))
-    heads = tagged.select(*SENT, F.col("tok_idx").alias("head_idx"), F.col("word").alias("source"),
-                          F.col("tag").alias("_head_tag"))
-    e = t.join(heads, [*SENT, "head_idx"])
-    return e.select(
-        *SENT,
-        "source", F.col("head_idx").cast("int").alias("source_index"),
-        _relation(F.col("tag"), F.col("tok_idx"), F.col("head_idx"), _is_verb(F.col("_head_tag"))).alias("relation"),
-        F.col("word").alias("target"), F.col("tok_idx").cast("int").alias("target_index"),
-        F.lit(1.0).alias("weight"),
+        .otherwise(F.col("_root"))
     )
+    return t.select(*SENT, "tok_idx", "word", "tag", F.when(F.col("tok_idx") != F.col("_root.tok_idx"), head).alias("head"))
 
 
-def span_heads(spans: DataFrame, tokens: DataFrame, edges: DataFrame) -> DataFrame:
+def span_heads(spans: DataFrame, tagged: DataFrame) -> DataFrame:
     """Head token of each valid span: the last token of the span whose head lies outside it.
 
-    Spans are 0-based and half-open; ``head_index`` is 0-based like the span.
+    Spans are 0-based and half-open; ``head_index`` is 0-based like the span. Each sentence
+    becomes one row with its words and heads, which its spans then look into.
     """
-    sizes = tokens.groupBy(*SENT).agg(F.max("tok_idx").alias("_n"))
-    s = spans.join(sizes, SENT, "left")
-    valid = F.coalesce(
-        F.col("span_end").isNotNull() & (F.col("span_end") > F.col("span_start"))
-        & (F.col("span_start") >= 0) & F.col("_n").isNotNull() & (F.col("span_end") <= F.col("_n")),
-        F.lit(False))
-    s = s.withColumn("valid", valid)
-    members = s.where("valid").select(
-        "span_id", *SENT, "span_start", "span_end",
-        F.explode(F.sequence(F.col("span_start") + 1, F.col("span_end"))).alias("tok_idx"))
-    heads = edges.select(*SENT, F.col("target_index").alias("tok_idx"), F.col("source_index").alias("_head"))
-    m = members.join(heads, [*SENT, "tok_idx"], "left")
-    outside = F.col("_head").isNull() | (F.col("_head") <= F.col("span_start")) | (F.col("_head") > F.col("span_end"))
-    best = m.where(outside).groupBy("span_id").agg(F.max("tok_idx").alias("_head_tok"))
-    words = tokens.select(*SENT, F.col("tok_idx").alias("_head_tok"), F.col("word").alias("head_word"))
-    out = s.join(best, "span_id", "left").join(words, [*SENT, "_head_tok"], "left")
-    return out.select(
-        "span_id", *SENT, "valid",
-        (F.col("_head_tok") - 1).cast("int").alias("head_index"), "head_word")
+    token = F.struct("tok_idx", "word", F.col("head.tok_idx").alias("head"))
+    sentences = with_heads(tagged).groupBy(*SENT).agg(F.array_sort(F.collect_list(token)).alias("_t"))
+    s = spans.join(sentences, SENT, "left")
+    start, end = F.col("span_start"), F.col("span_end")
+    valid = F.coalesce((end > start) & (start >= 0) & (end <= F.size("_t")), F.lit(False))
+    outside = F.filter(F.slice("_t", start + 1, end - start), lambda t: t["head"].isNull() | (t["head"] <= start) | (t["head"] > end))
+    s = s.withColumn("valid", valid).withColumn("_head", F.when(F.col("valid"), F.element_at(outside, -1)))
+    return s.select("span_id", *SENT, "valid", (F.col("_head.tok_idx") - 1).cast("int").alias("head_index"), F.col("_head.word").alias("head_word"))
 
 
 PRONOUNS = {

@@ -51,6 +51,12 @@ def token_rows(sentences: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def token_rows_with_sentence(sentences: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``token_rows`` with the whole ``sentence`` at its first token, and null at the others."""
+    tokens = token_rows(sentences.withColumn("_s", F.array("sentence")), keep=("_s", *keep))
+    return tokens.withColumn("sentence", F.get("_s", F.col("tok_idx") - 1)).drop("_s")
+
+
 def document_token_counts(docs: DataFrame, key: str = "doc_id", text: str = "text",
                           keep: tuple[str, ...] = ()) -> DataFrame:
     """Tokens per document without exploding (0 for null or blank text)."""

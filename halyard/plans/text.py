@@ -145,6 +145,34 @@ def documents_sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.select("doc_id", "n_sentences", "sentiment_avg", "sentiment")
 
 
+def revision_sentiment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every revision but a document's first: mean sentence class beside that of the one before, and sentences added and removed.
+
+    Sentences are compared with how often they occur. All rows of a document are in one
+    task after the first shuffle, and stay there.
+    """
+    versions = _deliveries(spark, data_dir).select("doc_id", "revision", "text").repartition("doc_id").dropDuplicates(["doc_id", "revision"])
+    key = ("doc_id", "revision")
+    tokens = seg.token_rows_with_sentence(seg.sentence_rows(versions, keep=("revision",)), keep=("revision",))
+    hits = senti.token_hits(tokens, _lexicon(spark, data_dir), ("revision", "sentence"), within=("revision",))
+    sentences = hits.groupBy(*key, "sent_num").agg(
+        F.max("sentence").alias("sentence"), senti.sentence_class(F.sum("contribution")).alias("class"))
+    counts = sentences.groupBy(*key, "sentence").agg(F.count(F.lit(1)).alias("n"), F.sum("class").alias("class"))
+
+    history = Window.partitionBy("doc_id").orderBy("revision")
+    revisions = _deliveries(spark, data_dir).select(*key).distinct().withColumn("prev_revision", F.lag("revision").over(history))
+    same = Window.partitionBy("doc_id", "sentence").orderBy("revision")
+    earlier = F.struct(F.lag("revision").over(same).alias("revision"), F.lag("n").over(same).alias("n"))
+    known = counts.withColumn("earlier", earlier).join(revisions, list(key), "right")
+    shared = F.when(F.col("earlier.revision") == F.col("prev_revision"), F.least("n", "earlier.n")).otherwise(0)
+    whole = known.groupBy(*key, "prev_revision").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n"), (F.sum("class") / F.sum("n")).alias("sentiment_avg"), F.sum(shared).alias("shared"))
+    rows = whole.select("*", F.lag("n").over(history).alias("prev_n"), F.lag("sentiment_avg").over(history).alias("prev_avg"))
+    return rows.where(F.col("prev_revision").isNotNull()).select(
+        *key, "prev_revision", "sentiment_avg", "prev_avg", (F.col("sentiment_avg") - F.col("prev_avg")).alias("change"),
+        (F.col("n") - F.col("shared")).cast("int").alias("n_added"), (F.col("prev_n") - F.col("shared")).cast("int").alias("n_removed"))
+
+
 def markup_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current documents with markup stripped and tokens rejoined by single spaces."""
     return seg.markup_clean(_current(spark, data_dir, ()))
