@@ -7,7 +7,8 @@ import re
 from collections import Counter
 from typing import NamedTuple
 
-PART = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>|<[a-zA-Z][^<>]*>""", re.S)
+# A tag ends before the next "<" outside quotes, so a "<" that begins none is passed over without reading the rest of the page.
+PART = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^<>]*>|<[a-zA-Z][^<>]*>""", re.S)
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 WORD = re.compile("[a-z]+")
 
@@ -22,8 +23,10 @@ ENDS = {"li": ("li",), "dt": ("dt",), "dd": ("dt",), "option": ("option",), "td"
 TABLE_KINDS = {"td", "tr", "tbody"}
 # Blocks that may stand open between an item and the next one; any other block begins a scope of its own.
 LOOSE = {"p", "div", "address"}
-# Names on a path; elements further in are matched with their end tags, but add no more names.
+# Names on a path; elements further in add only those that the caller asks for.
 PATH_NAMES = 1024
+# Classes such as "has-sidebar" tell what else the page holds, and not what the element is.
+ELSEWHERE = re.compile(r"(?<![^\s])(?:has|with|without|no)[-_]\S*")
 
 
 class Block(NamedTuple):
@@ -32,8 +35,10 @@ class Block(NamedTuple):
 
 
 def _names(tag: str, attributes: str) -> frozenset[str]:
-    """The element's name, and the words of its class, id and role, in the singular."""
-    words = WORD.findall(" ".join("".join(m) for m in NAMES.findall(attributes)).lower()) if attributes else []
+    """The element's name, and the words of its class, id and role, in the singular. Those of the whole page's elements say nothing of a part."""
+    if tag in ("html", "body") or not attributes:
+        return frozenset([tag])
+    words = WORD.findall(ELSEWHERE.sub("", " ".join("".join(m) for m in NAMES.findall(attributes)).lower()))
     return frozenset([tag, *(w.rstrip("s") for w in words)])
 
 
@@ -45,10 +50,12 @@ class Element(NamedTuple):
     items: dict[str, int]
 
 
-def _inside(outer: Element | None, tag: str, attributes: str, place: int) -> Element:
+def _inside(outer: Element | None, tag: str, attributes: str, place: int, always: frozenset[str]) -> Element:
     path, items = (outer.path, outer.items) if outer else (frozenset(), {})
     names = _names(tag, attributes)
-    if not names <= path and len(path) < PATH_NAMES:
+    if len(path) >= PATH_NAMES:
+        names &= always
+    if not names <= path:
         path = path | names
     if tag == "table":
         items = {}
@@ -59,9 +66,10 @@ def _inside(outer: Element | None, tag: str, attributes: str, place: int) -> Ele
     return Element(tag, path, items)
 
 
-def blocks(page: str | None) -> list[Block]:
+def blocks(page: str | None, always: frozenset[str] = frozenset()) -> list[Block]:
     """The visible text blocks in page order, character references decoded, white space made single.
 
+    Names in ``always`` are on the paths of all blocks inside such elements, however deep the page is.
     Unclosed, misplaced and cut-off markup is read as far as it makes sense; nothing raises.
     """
     page = page or ""
@@ -112,7 +120,7 @@ def blocks(page: str | None) -> list[Block]:
                 places = [stack[-1].items[k] for k in ENDS[tag] if k in stack[-1].items]
                 if places:
                     close(min(places))
-            stack.append(_inside(stack[-1] if stack else None, tag, m[3], len(stack)))
+            stack.append(_inside(stack[-1] if stack else None, tag, m[3], len(stack), always))
             opened[tag] += 1
     flush()
     return out

@@ -30,11 +30,14 @@ OTHER = ("nav", "menu", "header", "footer", "aside", "sidebar", "ad", "advert",
          "sponsored", "cookie", "notice", "consent", "popup", "newsletter", "subscribe", "form", "button", "login", "search",
          "comment", "reply", "discussion", "related", "recommended", "share", "social", "breadcrumb", "pagination", "copyright")
 
+DECIDING = frozenset(ARTICLE + OTHER)
+
 PATH_BUCKETS, WORD_BUCKETS = 512, 32
 WIDTH = PATH_BUCKETS + WORD_BUCKETS + 2
 HIDDEN = 12
 TRAIN_PAGES = 240
 TRAIN_BLOCKS = 60
+TRAIN_WORDS = 400
 ROUNDS = 12
 PAGES_AT_ONCE = 128
 
@@ -169,7 +172,6 @@ def arrangements(pages: list[list[Block]], seed: int = 5) -> tuple[list[list[Blo
     texts = [b.text for p in pages for b in p] or ["text"]
     out, labels = [], []
     for page in pages:
-        page = page[:TRAIN_BLOCKS]
         out.append(page)
         labels.append(np.array([_named_as(b.path) for b in page], dtype=float))
         article = [b.text for b in page if _named_as(b.path)] or [pick(texts) for _ in range(3)]
@@ -197,12 +199,33 @@ def arrangements(pages: list[list[Block]], seed: int = 5) -> tuple[list[list[Blo
     return out, labels
 
 
-def fit_labeller(pages: DataFrame, most: int = TRAIN_PAGES) -> BlockLabeller:
-    """Fit on at most ``most`` pages, chosen by a hash of their page_id, and on the first TRAIN_BLOCKS blocks of each."""
-    short = F.length("html") <= 100_000  # very long pages teach no other layout and would fill the driver
-    rows = hashed_sample(pages.where(short).select("page_id", "html"), "page_id", most).collect()
-    rows.sort(key=lambda r: (r["page_id"] or 0, r["html"]))
-    sample, labels = arrangements([b for b in (blocks(r["html"]) for r in rows) if b] or [[Block(frozenset(["article"]), "text")]])
+def _spread(items: list, most: int) -> list:
+    """At most ``most`` items, evenly from the first to the last."""
+    return items if len(items) <= most else [items[i * len(items) // most] for i in range(most)]
+
+
+def fit_labeller(pages: DataFrame, most: int = TRAIN_PAGES, most_blocks: int = TRAIN_BLOCKS, most_words: int = TRAIN_WORDS) -> BlockLabeller:
+    """Fit on at most ``most`` pages, chosen by a hash of their page_id.
+
+    Of longer pages ``most_blocks`` blocks are taken, spread over the whole page, and of longer
+    blocks ``most_words`` words. The pages are cut up by the tasks, so the driver gets no more than that.
+    """
+    ship_code(pages.sparkSession)
+    chosen = hashed_sample(pages.select("page_id").where("page_id is not null").distinct(), "page_id", most).withColumnRenamed("page_id", "chosen")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "html", 2_000_000):
+            cut = [_spread(blocks(page, DECIDING), most_blocks) for page in batch.column("html").to_pylist()]
+            yield pa.record_batch([
+                batch.column("page_id"), pa.array([[sorted(b.path) for b in p] for p in cut], pa.list_(pa.list_(pa.string()))),
+                pa.array([[" ".join(_spread(b.text.split(" "), most_words)) for b in p] for p in cut], pa.list_(pa.string()))],
+                ["page_id", "paths", "texts"])
+
+    rows = pages.select("page_id", "html").join(F.broadcast(chosen), F.col("page_id") == F.col("chosen")).select("page_id", "html").mapInArrow(
+        run, "page_id long, paths array<array<string>>, texts array<string>").dropDuplicates(["page_id"]).where(F.size("texts") > 0).collect()
+    rows.sort(key=lambda r: r["page_id"])
+    found = [[Block(frozenset(path), text) for path, text in zip(r["paths"], r["texts"])] for r in rows]
+    sample, labels = arrangements(found or [[Block(frozenset(["article"]), "text")]])
     known: dict[frozenset[str], list[int]] = {}
     return BlockLabeller().fit([vectors(p, known) for p in sample], labels)
 
@@ -211,15 +234,16 @@ def extract_main_text(spark: SparkSession, pages: DataFrame, labeller: BlockLabe
     """The article of every page: its blocks in page order, joined by single spaces.
 
     Returns page_id, url, text and n_chars. Null, empty and article-less pages have an
-    empty text. Pages are read whole, whatever their length or faults. Repeated rows come
-    back as often as they came; other columns are ignored.
+    empty text. Pages are read whole, whatever their length or faults, in time that grows with
+    their length. Repeated rows come back as often as they came; other columns are ignored.
+    An empty table gives an empty result.
     """
     ship_code(spark)
     labeller = labeller or fit_labeller(pages)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html", 2_000_000):
-            cut = [blocks(page) for page in batch.column("html").to_pylist()]
+            cut = [blocks(page, DECIDING) for page in batch.column("html").to_pylist()]
             known: dict[frozenset[str], list[int]] = {}
             chosen = labeller.label([vectors(p, known) for p in cut])
             texts = [" ".join(b.text for b, keep in zip(p, k) if keep) for p, k in zip(cut, chosen)]

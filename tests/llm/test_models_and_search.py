@@ -1,6 +1,7 @@
 """SimHash groups, piece encoding, exact search, page text and the learned classifiers."""
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -144,6 +145,19 @@ def test_items_close_the_one_before():
     assert "x" in found["f"] and "x" in found["g"] and found["h"] == {"table", "tr", "th"}
 
 
+@pytest.mark.parametrize("unit", ["if x<y then ", "x<y don't ", 'x<y "a ', "</x ", "<li>x"])
+def test_faulty_markup_takes_linear_time(unit):
+    start = time.process_time()
+    html_blocks.blocks("<p>" + unit * (2_000_000 // len(unit)))
+    assert time.process_time() - start < 20
+
+
+def test_deciding_names_stay_on_very_deep_pages():
+    page = "".join(f'<div class="{"x" * (i % 97)}y{"z" * (i // 97)}">' for i in range(3000)) + '<div class="advert other">Buy'
+    (block,) = html_blocks.blocks(page, frozenset(["advert"]))
+    assert "advert" in block.path and "other" not in block.path
+
+
 def test_main_text(spark, sf001):
     pages = spark.read.parquet(os.path.join(sf001, "pages.parquet"))
     labeller = main_text.fit_labeller(pages)
@@ -152,10 +166,13 @@ def test_main_text(spark, sf001):
       <p>First  paragraph &eacute;.</p><div class="ad-box">Buy now</div><p>Second paragraph of it.</p>
       <section class="comments"><p>Great, I liked it</p></section></main><aside><p>Related things</p></aside>"""
     second = """<header>Site</header><div class="post-content"><h1>Headline</h1><p>Some words here.</p></div><footer>(c)</footer>"""
-    rows = [(1, "u", first), (2, "u", second), (3, None, None), (4, "u", ""), (5, "u", "<nav><a>only a menu</a></nav>")]
+    third = """<html class="no-menu"><body class="has-sidebar article-page"><div class="wrap with-sidebar"><main><h1>On top</h1><p>All of this stays.</p></main>
+      <div class="sidebar"><p>Popular posts</p></div></div></body></html>"""
+    rows = [(1, "u", first), (2, "u", second), (3, None, None), (4, "u", ""), (5, "u", "<nav><a>only a menu</a></nav>"), (6, "u", third)]
     df = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r.page_id: r.text for r in main_text.extract_main_text(spark, df, labeller).collect()}
-    assert got == {1: "A title First paragraph é. Second paragraph of it.", 2: "Headline Some words here.", 3: "", 4: "", 5: ""}
+    assert got == {1: "A title First paragraph é. Second paragraph of it.", 2: "Headline Some words here.", 3: "", 4: "", 5: "", 6: "On top All of this stays."}
+    assert main_text.extract_main_text(spark, df.limit(0)).count() == 0
 
 
 def test_held_out_accuracy(spark, data_root):
