@@ -1,17 +1,15 @@
-"""Remove passages that documents share, by runs of whole lines.
-
-Two kinds of runs are looked up in the whole corpus:
-
-- Windows: from every line on, and back from every line, the shortest run that holds
-  PASSAGE_WORDS words. Any shared run of that many words is exactly the union of the
-  windows inside it, so it is found whole, wherever it stands and however short its
-  lines are.
-- Content-defined chunks, for shorter passages: a rolling hash over neighbouring line
-  hashes chooses where a chunk ends. The choice depends on the lines around the cut alone,
-  so a passage is cut alike in most places.
-
-Runs are compared by the hashes of all their lines. Lines with equal hashes are compared
-byte by byte. Runs that occur more than once are removed everywhere but at their first place.
+"""Remove passages that documents share, by content-defined chunks of lines.
+
+A chunk reaches from a line to a boundary: the line with the least hash in the shortest
+stretch of STRETCH_WORDS words behind it, or before it. Nothing but the lines of the stretch
+decides that, so a passage is cut alike wherever it stands. Each line begins one chunk and
+ends one (often the same as a neighbour's), which makes them overlap: every shared run of
+several lines with CHUNK_WORDS words or more is exactly the union of the chunks inside it,
+whatever stands around it.
+
+Chunks are counted in the whole corpus by the hashes of their lines; lines with equal hashes
+are compared byte by byte. Those that occur more than once go everywhere but at their first
+place. Blank lines are passed over.
 """
 
 from __future__ import annotations
@@ -24,7 +22,9 @@ from halyard.session import materialize
 
 PASSAGE_WORDS = 50
 CHUNK_WORDS = 16
-DIVISOR = 4
+STRETCH_WORDS = CHUNK_WORDS // 2
+# More lines than any chunk has: a stretch has a word in each, and one line lies beside it.
+LONGEST = STRETCH_WORDS + 2
 
 
 def _is_passage(line: Column) -> Column:
@@ -33,54 +33,49 @@ def _is_passage(line: Column) -> Column:
         F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) >= PASSAGE_WORDS - 1)
 
 
-def _with_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, text_hash and ``marks``: hash, number of words and kind of every line."""
-    lines = F.split(text_of("text"), "\n")
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.transform(lines, lambda x: F.struct(
-        F.xxhash64(x).alias("h"), F.size(words_of(x)).alias("n"), _is_passage(x).alias("long"))).alias("marks"))
-
-
 def _span(start: Column, upto: Column) -> Column:
     return F.struct(start.cast("int").alias("from"), upto.cast("int").alias("upto"))
 
 
-def _chunks(marks: Column, cuts: Column) -> Column:
-    """Line ranges between the cuts that may be removed: of CHUNK_WORDS words, and more than one line or a passage."""
-    spans = F.transform(cuts, lambda a, i: _span(a, F.coalesce(F.get(cuts, i + 1), F.size(marks))))
+def _chunks(marks: Column) -> Column:
+    """Line ranges of all chunks, and of lines that are passages by themselves, each as one number: LONGEST x from + length."""
+    size = F.size(marks)
 
-    def counts(x: Column) -> Column:
-        words = F.aggregate(F.slice(marks, x["from"] + 1, x["upto"] - x["from"]), F.lit(0), lambda n, m: n + m["n"])
-        return ((x["upto"] - x["from"] > 1) | F.get(marks, x["from"])["long"]) & (words >= CHUNK_WORDS)
+    def end(first: Column, step: int) -> Column:
+        """Where the stretch that begins at ``first`` has STRETCH_WORDS words; null if the text ends before."""
+        far = F.greatest(F.least(first + step * (STRETCH_WORDS - 1), size - 1), F.lit(0))
+        start = F.struct(F.lit(0).alias("n"), F.lit(-1).alias("at"))
+        found = F.aggregate(F.sequence(first, far), start, lambda s, k: F.when(s["n"] >= STRETCH_WORDS, s).otherwise(
+            F.struct((s["n"] + F.get(marks, k)["n"]).alias("n"), k.alias("at"))))
+        return F.when(F.get(marks, first)["n"] >= STRETCH_WORDS, first).when(found["n"] >= STRETCH_WORDS, found["at"])
 
-    return F.filter(spans, counts)
+    def boundary(first: Column, last: Column) -> Column:
+        least = F.array_min(F.transform(F.sequence(first, last), lambda k: F.struct(F.get(marks, k)["h"].alias("h"), k.alias("k"))))["k"]
+        return F.when(first == last, first).otherwise(least)
 
+    def packed(start: Column, upto: Column) -> Column:
+        return start.cast("long") * LONGEST + upto - start
 
-def _windows(owner: Column) -> Column:
-    """Shortest line ranges of PASSAGE_WORDS words from each line on and back from each line; ``owner`` is the line of each word."""
-    reach = PASSAGE_WORDS - 1
-    onward = F.transform(owner, lambda line, p: F.when(
-        ~line.eqNullSafe(F.get(owner, p - 1)), _span(line, F.get(owner, p + reach) + 1)))
-    back = F.transform(owner, lambda line, p: F.when(
-        ~line.eqNullSafe(F.get(owner, p + 1)), _span(F.get(owner, p - reach), line + 1)))
-    return F.filter(F.concat(onward, back), lambda x: x["from"].isNotNull() & x["upto"].isNotNull())
+    onward = F.transform(marks, lambda m, i: F.when(i + 1 < size, packed(i, boundary(i + 1, end(i + 1, 1)) + 1)))
+    back = F.transform(marks, lambda m, i: F.when(i > 0, packed(boundary(i - 1, end(i - 1, -1)), i + 1)))
+    long = F.transform(marks, lambda m, i: F.when(m["long"], packed(i, i + 1)))
+    return F.array_distinct(F.filter(F.concat(onward, back, long), lambda x: x.isNotNull()))
 
 
 def _runs(docs: DataFrame) -> DataFrame:
     """One row per run that may be removed: doc_id, text_hash, line range (0-based, ``upto`` exclusive) and line hashes."""
-    df = _with_lines(docs)
+    lines = F.transform(F.split(text_of("text"), "\n"), lambda x, i: F.struct(
+        i.alias("i"), F.xxhash64(x).alias("h"), F.size(words_of(x)).alias("n"), _is_passage(x).alias("long")))
+    df = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.filter(lines, lambda m: m["n"] > 0).alias("marks"))
     marks = F.col("marks")
 
-    def starts(mark: Column, i: Column) -> Column:
-        last = F.get(marks, i - 1)
-        rolled = F.pmod(F.xxhash64(F.get(marks, i - 2)["h"], last["h"]), F.lit(DIVISOR)) == 0
-        return (i == 0) | mark["long"] | last["long"] | rolled
-
-    df = df.withColumns({
-        "cuts": F.filter(F.transform(marks, lambda m, i: F.when(starts(m, i), i)), lambda i: i.isNotNull()),
-        "owner": F.flatten(F.transform(marks, lambda m, i: F.array_repeat(i, m["n"])))})
-    runs = F.transform(F.concat(_chunks(marks, F.col("cuts")), _windows(F.col("owner"))), lambda x: F.struct(
-        x["from"].alias("from"), x["upto"].alias("upto"),
-        F.slice(marks["h"], x["from"] + 1, x["upto"] - x["from"]).alias("hashes")))
+    def run(chunk: Column) -> Column:
+        first = F.floor(chunk / LONGEST).cast("int")
+        last = first + (chunk % LONGEST).cast("int") - 1
+        return F.struct(F.get(marks, first)["i"].alias("from"), (F.get(marks, last)["i"] + 1).alias("upto"),
+                        F.transform(F.sequence(first, last), lambda k: F.get(marks, k)["h"]).alias("hashes"))
+
+    runs = F.transform(_chunks(marks), run)
     return df.select("doc_id", "text_hash", F.explode(runs).alias("r")).select("doc_id", "text_hash", "r.*")
 
 
@@ -99,8 +94,9 @@ def _repeated(spark: SparkSession, docs: DataFrame) -> DataFrame:
     place = F.xxhash64("doc_id", "text_hash", "from")
     runs = _runs(docs).groupBy("hashes").agg(
         F.min(place).alias("a"), F.max(place).alias("b"), F.min("doc_id").alias("first_id")).where("a != b")
-    sure = runs.join(F.broadcast(_ambiguous(docs)), F.array_contains("hashes", F.col("h")), "left_anti")
-    return materialize(spark, sure.select(F.monotonically_increasing_id().alias("id"), "hashes", "first_id"), "repeated-runs")
+    found = materialize(spark, runs.select(F.monotonically_increasing_id().alias("id"), "hashes", "first_id"), "repeated-runs")
+    unsure = found.select("id", F.explode("hashes").alias("h")).join(_ambiguous(docs), "h").select("id")
+    return found.join(unsure, "id", "left_anti")
 
 
 def _removals(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -121,35 +117,43 @@ def _removals(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return lines.select("d", "t", F.zip_with(first, last, lambda a, b: _span(a, b + 1)).alias("gone"))
 
 
+def _passages(lines: Column, gone: Column) -> Column:
+    """Those of the ranges that hold CHUNK_WORDS words or more."""
+    def words(x: Column) -> Column:
+        return F.aggregate(F.sequence(x["from"], x["upto"] - 1), F.lit(0), lambda n, i: n + F.size(words_of(F.get(lines, i))))
+
+    return F.filter(gone, lambda x: words(x) >= CHUNK_WORDS)
+
+
 def _without(lines: Column, gone: Column) -> Column:
     """The lines outside the ranges ``gone``, joined again."""
-    n = F.size(lines)
-    edge = F.concat(gone, F.array(F.struct(n.alias("from"), n.alias("upto"))))
-    parts = F.transform(edge, lambda x, i: F.slice(
-        lines, F.coalesce(F.get(gone, i - 1)["upto"], F.lit(0)) + 1,
-        x["from"] - F.coalesce(F.get(gone, i - 1)["upto"], F.lit(0))))
-    return F.array_join(F.flatten(parts), "\n")
+    edge = F.concat(gone, F.array(_span(F.size(lines), F.size(lines))))
+
+    def before(x: Column, i: Column) -> Column:
+        first, last = F.coalesce(F.get(gone, i - 1)["upto"], F.lit(0)), x["from"] - 1
+        return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+
+    return F.array_join(F.transform(F.flatten(F.transform(edge, before)), lambda i: F.get(lines, i)), "\n")
 
 
 def _cleaned(spark: SparkSession, docs: DataFrame) -> DataFrame:
     df = nested(docs).join(
         _removals(spark, docs),
         F.col("row.doc_id").eqNullSafe(F.col("d")) & (F.xxhash64("row.text") == F.col("t")), "left")
-    lines = F.split(F.col("row.text"), "\n")
-    return df.select("row", "gone", F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(
-        _without(lines, F.col("gone"))).alias("clean"))
+    df = df.select("row", "gone", F.when(F.col("gone").isNotNull(), F.split(F.col("row.text"), "\n")).alias("lines"))
+    df = df.select("row", "lines", _passages(F.col("lines"), F.col("gone")).alias("gone"))
+    return df.select("row", "gone", F.when(F.size("gone") > 0, _without(F.col("lines"), F.col("gone"))).otherwise(F.col("row.text")).alias("clean"))
 
 
 def remove_repeated_chunks(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Every document with the shared passages taken out.
 
-    Returns doc_id, text (cleaned; null stays null) and removed_lines. Every run of lines
-    with PASSAGE_WORDS words or more that occurs elsewhere goes; of shorter ones, those
-    that are chunks of several lines and CHUNK_WORDS words. A run stays in the document
-    with the smallest doc_id, at its first place there; rows without doc_id keep none
-    that another document has. Shorter runs, such as a greeting or a signature, are left
-    alone, and so are single lines below PASSAGE_WORDS words. Rows equal in doc_id and text are one document and get the same
-    text. Texts without a shared run come back unchanged, byte for byte.
+    Returns doc_id, text (cleaned; null stays null) and removed_lines. A shared passage is a run
+    of lines with CHUNK_WORDS words or more that occurs elsewhere. It remains in the document with the smallest doc_id, at its first place there; rows without doc_id keep none that another
+    document has. Shorter runs, such as a greeting or a signature, are left alone, and so are
+    single lines below PASSAGE_WORDS words. Rows equal in doc_id and text are one document and
+    get the same text. Texts without a shared run come back unchanged, byte for byte. Very
+    long texts take time in proportion to their length. An empty table gives an empty result.
     """
     gone = F.aggregate("gone", F.lit(0).cast("long"), lambda n, x: n + x["upto"] - x["from"])
     return _cleaned(spark, docs).select(
