@@ -33,6 +33,30 @@ def best_values(values: np.ndarray, weights: np.ndarray, capacities: np.ndarray)
     return value[np.searchsorted(weight, capacities, side="right") - 1]
 
 
+def best_choice(values: np.ndarray, sizes: np.ndarray, room: int) -> np.ndarray:
+    """Places, in order, of the items of greatest total value whose whole-number sizes sum to at most ``room``.
+
+    Of items of one size only as many as fit can matter, the most valuable ones, so the table
+    of choices stays small however many items there are. Items without value are left out.
+    """
+    order = np.lexsort((-values, sizes))
+    order = order[(values[order] > 0) & (sizes[order] <= room)]
+    rank = np.arange(len(order)) - np.searchsorted(sizes[order], sizes[order])
+    order = order[rank * sizes[order] <= room - sizes[order]]
+    best, taken = np.zeros(room + 1), np.zeros((len(order), room + 1), dtype=bool)
+    for row, item in zip(taken, order):
+        size = sizes[item]
+        more = best[:room + 1 - size] + values[item]
+        row[size:] = more > best[size:]
+        best[size:] = np.maximum(more, best[size:])
+    chosen = []
+    for row, item in zip(taken[::-1], order[::-1]):
+        if row[room]:
+            chosen.append(item)
+            room -= sizes[item]
+    return np.sort(np.array(chosen, dtype=int))
+
+
 def _solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         batch["optimum"] = [

@@ -17,11 +17,13 @@ from halyard.operators import corpus as corp
 from halyard.operators import segment as seg
 from halyard.operators import sentiment as senti
 from halyard.operators.lexicon import normalize_lexicon
+from halyard.operators.summaries import summarize
 from halyard.plans.sinks import job_folder, write_table
 from halyard.session import materialize
 from halyard.sources import read_table
 
 TOP_WORDS = 20
+SUMMARY_TOKENS = 157
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,3 +265,8 @@ def doc_length_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame
         "feed", "n_docs",
         *[F.col("_q")[i].cast("int").alias(name) for i, name in enumerate(("p50", "p90", "p99"))],
     )
+
+
+def document_summaries(spark: SparkSession, data_dir: str, max_tokens: int = SUMMARY_TOKENS) -> DataFrame:
+    """Every current document in at most ``max_tokens`` tokens: its sentences of greatest total value."""
+    return summarize(spark, _current(spark, data_dir, ("doc_id",)), max_tokens)
