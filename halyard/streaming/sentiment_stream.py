@@ -6,8 +6,7 @@ earlier; late rows are dropped. Each document keeps its highest-revision on-time
 row, scored by the lexicon sentiment job, and the result is the sentiment mix per
 feed and publication day.
 
-The job is a Structured Streaming query over a folder of delivery files with
-``foreachBatch``. Every micro-batch reads the state committed by the previous one
+The job is a Structured Streaming query over arriving delivery files with ``foreachBatch``. Every micro-batch reads the state committed by the previous one
 (greatest publication time seen, current on-time row per document), marks
 lateness exactly inside the batch, upserts the on-time rows and commits a new
 state version keyed by the batch id. A batch that is replayed after a stop finds
@@ -20,7 +19,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from halyard.functions.text import sentiment_label, utc_date
 from halyard.operators import corpus as corp
@@ -28,32 +26,16 @@ from halyard.operators import segment as seg
 from halyard.operators import sentiment as senti
 from halyard.operators.lexicon import normalize_lexicon
 from halyard.session import scratch_path
-from halyard.sources import SCHEMAS, read_table, versioned
+from halyard.sources import read_table, versioned
+from halyard.streaming.arrivals import replay
 
 DELAY_HOURS = 48
-# Number of arrival files the table is cut into when it is replayed as a stream.
-DEFAULT_ARRIVAL_FILES = 4
+# Number of parts in which the table arrives when it is replayed as a stream.
+ARRIVALS = 4
 
 KEPT_COLUMNS = ["doc_id", "revision", "feed", "lang", "published_at", "fetched_at", "text", "sentiment_avg"]
 
 
-def stage_arrivals(spark: SparkSession, deliveries: DataFrame, source_dir: str,
-                   n_files: int = DEFAULT_ARRIVAL_FILES) -> None:
-    """Write ``deliveries`` as arrival files in fetch order (rows with equal fetch time
-    share a file). Files are written one after another so that the file source sees
-    them in order; staging that already finished is not repeated."""
-    done_marker = os.path.join(source_dir, "_staged")
-    if versioned.is_committed(spark, done_marker, 0):
-        return
-    ranged = deliveries.repartitionByRange(n_files, "fetched_at")
-    bounds = ranged.withColumn("_part", F.spark_partition_id()).groupBy("_part").agg(
-        F.min("fetched_at").alias("lo"), F.max("fetched_at").alias("hi")).orderBy("lo").collect()
-    for i, b in enumerate(bounds):
-        part = deliveries.where((F.col("fetched_at") >= F.lit(b.lo)) & (F.col("fetched_at") <= F.lit(b.hi)))
-        part.coalesce(1).write.mode("overwrite").parquet(os.path.join(source_dir, "arrivals", f"batch={i:06d}"))
-    versioned.write_version(spark, spark.range(1), done_marker, 0)
-
-
 def _score(spark: SparkSession, rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     tokens = seg.token_rows(seg.sentence_rows(rows.select("doc_id", "text")))
     means = senti.document_means(senti.sentence_sentiment(tokens, lexicon), key_name="doc_id")
@@ -91,27 +73,15 @@ def _process(spark: SparkSession, state_dir: str, lexicon: DataFrame, delay_hour
 
 def run_sentiment_stream(spark: SparkSession, deliveries: DataFrame, lexicon_terms: DataFrame,
                          folder: str, delay_hours: int = DELAY_HOURS,
-                         n_files: int = DEFAULT_ARRIVAL_FILES) -> DataFrame:
+                         arrivals: int = ARRIVALS) -> DataFrame:
     """Replay ``deliveries`` as a stream into ``folder`` and return the kept, scored rows.
 
     Calling it again with the same ``folder`` resumes from the stream checkpoint.
     """
-    source_dir = os.path.join(folder, "source")
     state_dir = os.path.join(folder, "state")
-    stage_arrivals(spark, deliveries, source_dir, n_files)
     lexicon = normalize_lexicon(lexicon_terms).cache()
-    stream = (
-        spark.readStream.schema(T.StructType(SCHEMAS["corpus_docs"].fields + [T.StructField("batch", T.IntegerType())]))
-        .option("maxFilesPerTrigger", 1)
-        .parquet(os.path.join(source_dir, "arrivals"))
-    )
-    query = (
-        stream.writeStream.foreachBatch(_process(spark, state_dir, lexicon, delay_hours))
-        .option("checkpointLocation", os.path.join(folder, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    replay(spark, deliveries, "fetched_at", folder, _process(spark, state_dir, lexicon, delay_hours), arrivals)
+    lexicon.unpersist()
     state = versioned.read_version(spark, state_dir)
     return state.where(F.col("doc_id").isNotNull())
 

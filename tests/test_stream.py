@@ -29,10 +29,10 @@ def test_stream_equals_batch_and_reruns(spark, odd):
     deliveries = read_table(spark, odd, "corpus_docs")
     lexicon = read_table(spark, odd, "lexicon_terms")
     folder = scratch_path(spark, "stream-test")
-    kept = ss.run_sentiment_stream(spark, deliveries, lexicon, folder, n_files=5)
+    kept = ss.run_sentiment_stream(spark, deliveries, lexicon, folder, arrivals=5)
     streamed = _rows(ss.daily_feed_sentiment(kept))
     assert streamed == _rows(_batch(spark, deliveries, lexicon))
-    again = ss.run_sentiment_stream(spark, deliveries, lexicon, folder, n_files=5)
+    again = ss.run_sentiment_stream(spark, deliveries, lexicon, folder, arrivals=5)
     assert _rows(ss.daily_feed_sentiment(again)) == streamed
     late = corp.mark_late(deliveries.distinct()).where("late").count()
     assert late > 0
