@@ -86,3 +86,14 @@ def test_frequent_words_are_cut_before_the_shuffle(spark, odd):
     assert "WindowGroupLimit" in plan
     rows = top.collect()
     assert rows and max(r["rank"] for r in rows) <= text.TOP_WORDS
+
+
+def test_tasks_hold_little_text_however_much_there_is(spark):
+    # Texts that compress to almost nothing, as often-repeated sentences do.
+    docs = spark.range(200).select(
+        F.col("id").alias("doc_id"), F.lit(1).alias("revision"), F.lit("a").alias("feed"), F.lit("en").alias("lang"),
+        F.lit("2026-01-01").cast("timestamp").alias("published_at"), F.lit("2026-01-02").cast("timestamp").alias("fetched_at"),
+        F.repeat(F.lit("Good. "), 20_000).alias("text"))
+    tasks = corp.current_documents(docs, ["text"]).groupBy(F.spark_partition_id()).agg(F.sum(F.length("text")).alias("n")).collect()
+    assert sum(t.n for t in tasks) == 200 * 120_000
+    assert max(t.n for t in tasks) < 4 * corp.TASK_TEXT_BYTES
