@@ -179,8 +179,12 @@ def choose_heads(tags: list[str], options: list[list[dict]]) -> tuple[list[int],
     return found, [names[i].get(h) or ("dep" if h else "root") for i, h in enumerate(found)]
 
 
+# Sentences turned into Python objects at a time; as such, the possible heads of their tokens take much memory.
+PARSED_AT_ONCE = 100
+
+
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (b.slice(start, PARSED_AT_ONCE) for b in batches for start in range(0, b.num_rows, PARSED_AT_ONCE)):
         columns = [[] for _ in range(5)]
         for text_id, sent_num, tokens in zip(*(batch.column(c).to_pylist() for c in (*SENTENCE, "tokens"))):
             index = [0, *(t["tok_idx"] for t in tokens)]

@@ -1,8 +1,10 @@
 """The learned parser and the learned mention linker, on small texts and against brute force."""
 
 import itertools
+import tracemalloc
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -123,3 +125,15 @@ def test_both_beat_their_base_on_held_out_annotators(spark, request, folder, tmp
 
 def n_needed(n_tokens):
     return 0.9 * n_tokens
+
+
+def test_parsing_a_large_batch_takes_little_memory():
+    heads = [{"tag": "NN", "step": s, "relation": "dep", "chance": 0.1} for s in range(1, 21)]
+    tokens = [{"place": i, "tok_idx": i, "tag": "NN", "heads": heads} for i in range(1, 11)]
+    batch = pa.table({"text_id": range(2000), "sent_num": [1] * 2000, "tokens": [tokens] * 2000}).to_batches()[0]
+    tracemalloc.start()
+    n = sum(b.num_rows for b in parsing._parse(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == 20_000
+    assert peak < 30e6
