@@ -3,6 +3,7 @@
 import collections
 import itertools
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -158,6 +159,40 @@ def test_search_laws_for_any_strategies_and_replacement(spark, replacement):
         assert all(sum(r.island == i and r.ind_id >= 72 for r in rows) == 6 for i in range(4))
 
 
+@pytest.mark.parametrize("replacement", ["elitist", "worst", "random"])
+def test_islands_evolved_together_end_as_if_alone(replacement):
+    values, weights, calls = np.array(VALUES * 3), np.array(WEIGHTS * 3), []
+
+    def evaluate(genes):
+        calls.append(len(genes))
+        return ev.knapsack_objective(genes.astype(float), values, weights, 20.0), genes @ weights
+
+    genes = np.random.default_rng(1).integers(0, 2, (7, 12, 15)).astype(np.int8)
+    fitness, total_weight = (x.reshape(7, 12) for x in evaluate(genes.reshape(-1, 15)))
+    start = {"genes": genes, "fitness": fitness, "total_weight": total_weight, "ind_id": np.tile(np.arange(12), (7, 1))}
+    islands = [ev.Island(i // 4, i, *popops.STRATEGIES[i % 3], replacement) for i in range(7)]
+
+    def evolved(some, rounds):
+        return ev.evolve_islands({name: x[some] for name, x in start.items()}, evaluate, rounds, islands[some],
+                                 fraction=0.5, mut_prob=0.1, seed=3)
+
+    calls.clear()
+    together = evolved(slice(0, 7), range(1, 31))
+    assert calls == [7 * 6] * 30  # each round scores the children of all islands at once
+    for i in range(7):
+        alone = evolved(slice(i, i + 1), range(1, 31))
+        assert all(np.array_equal(together[name][i], alone[name][0]) for name in start)
+    assert (np.diff(together["fitness"]) <= 0).all()
+    if replacement == "elitist":
+        assert (together["fitness"][:, 0] >= fitness.max(axis=1)).all()
+
+
+def test_island_draws_are_those_of_the_plain_coordinates():
+    for coords in [(2026, 5, 3, 77), (0, 0, 0, 0), (2026, 2 ** 40, 3, 1), (2026, -1, 0, 1)]:
+        plain = np.random.default_rng([coords[0], coords[1] % 2 ** 64, *coords[2:]])
+        assert np.array_equal(dr.island_generator(*coords).random(5), plain.random(5))
+
+
 def test_search_evolves_any_objective(spark):
     settings = ev.island_settings(_settings(spark, rounds=25))
 
