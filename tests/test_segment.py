@@ -1,5 +1,7 @@
 """Sentence and token rules against a brute-force restatement, on odd rows and the odd table."""
 
+import time
+
 from pyspark.sql import functions as F
 
 from halyard.functions import text as tx
@@ -82,3 +84,19 @@ def test_very_long_runs(spark):
     got = {r.name: (r.sentences, r.tokens) for r in df.select(
         "name", F.size(s).alias("sentences"), F.size(tx.tokenize(F.col("text"))).alias("tokens")).collect()}
     assert got == {"dots": (1, n), "dots and a letter": (1, n + 1), "joined": (1, 1), "both": (2, n + 2)}
+
+
+def test_sentences_take_little_longer_than_a_plain_search(spark):
+    """Most characters can't end a sentence and are passed over at once."""
+    df = spark.range(1).select(F.repeat(F.lit("word and word "), 100_000).alias("text"))
+
+    def fastest(found):
+        times = []
+        for _ in range(5):
+            start = time.perf_counter()
+            assert df.select(F.size(found)).first()[0] == 1
+            times.append(time.perf_counter() - start)
+        return min(times)
+
+    plain = F.regexp_extract_all("text", F.lit(r"[^\n]+?(?:[.!?]|\n|\z)"), 0)
+    assert fastest(tx.split_sentences(F.col("text"))) < 5 * fastest(plain)
