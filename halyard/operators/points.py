@@ -25,10 +25,13 @@ def _finite(x: F.Column) -> F.Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
-def _number(text: F.Column) -> F.Column:
-    """The value of a valid number literal, else null (including non-finite values)."""
-    v = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
-    return F.when(_finite(v), v)
+def _numbers(texts: F.Column) -> F.Column:
+    """The values of valid number literals, else null (including non-finite values).
+
+    They are read in a step of their own, since a check of each repeats what it checks.
+    """
+    read = F.transform(texts, lambda text: F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double")))
+    return F.transform(read, lambda v: F.when(_finite(v), v))
 
 
 def checked_lines(lines: DataFrame) -> DataFrame:
@@ -46,16 +49,17 @@ def checked_rows(lines: DataFrame) -> DataFrame:
     t = lines.select(
         *lines.columns,
         F.coalesce(F.instr(F.col("line"), ",") > 0, F.lit(False)).alias("_has_comma"),
-        _number(label_txt).alias("label"),
-        F.transform(fields, lambda f: _number(f)).alias("features"),
+        _numbers(F.array(label_txt))[0].alias("label"),
+        _numbers(fields).alias("features"),
+        F.size(fields).alias("_size"),  # counted before the numbers are read, which costs far more
     )
-    ok_features = (F.size("features") > 0) & F.forall("features", lambda x: x.isNotNull())
+    ok_features = (F.col("_size") > 0) & F.forall("features", lambda x: x.isNotNull())
     fail = (
         F.when(~F.col("_has_comma"), F.lit("no_comma"))
         .when(F.col("label").isNull(), F.lit("bad_label"))
         .when(~ok_features, F.lit("bad_feature"))
     )
-    return t.withColumn("_fail", fail).withColumn("n_fields", F.size("features")).drop("_has_comma")
+    return t.withColumn("_fail", fail).withColumn("n_fields", F.col("_size")).drop("_has_comma", "_size")
 
 
 def dataset_widths(checked: DataFrame) -> DataFrame:

@@ -117,3 +117,10 @@ def test_model_storage_roundtrip(spark):
     back = {r.dataset: r for r in gd.load_models(spark, path).collect()}
     for m in models:
         assert list(back[m.dataset].weights) == m.weights and back[m.dataset].iterations == m.iterations
+
+
+def test_numbers_are_read_once_to_count_fields(spark, capsys):
+    lines = spark.createDataFrame([(1, "a", "f", 1, "1.5,2 3")], "line_id long, dataset string, file_name string, line_no int, line string")
+    pt.checked_rows(lines).where("_fail is null").select("dataset", "n_fields").explain()
+    # Once for the label, and once for the features.
+    assert capsys.readouterr().out.count("[eE]") == 2
