@@ -7,7 +7,9 @@ word-list methods and are not trained models.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import functools
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halyard.functions.text import MONTHS, normalize_word, tokenize
@@ -41,24 +43,24 @@ def pos_tags(tokens: DataFrame, pos_lexicon: DataFrame) -> DataFrame:
     return t.withColumn("tag", tag).withColumn("known", F.col("_tag").isNotNull()).drop("_tag")
 
 
-def suffix_lemma(norm: F.Column, tag: F.Column) -> F.Column:
+def suffix_lemma(norm: Column, tag: Column) -> Column:
     """Base form by suffix rules for the tag; a rule that would leave fewer than two
-    characters keeps the norm."""
-    def cut(suffix: str, add: str = "") -> F.Column:
-        return F.regexp_replace(norm, suffix + "$", add)
-
-    nns_es = F.lit(False)
-    for suf in ("ches", "shes", "xes", "ses", "zes"):
-        nns_es = nns_es | norm.endswith(suf)
-    candidate = (
-        F.when((tag == "NNS") & norm.endswith("ies"), cut("ies", "y"))
-        .when((tag == "NNS") & nns_es, cut("es"))
-        .when((tag == "NNS") & norm.endswith("s"), cut("s"))
-        .when((tag == "VBZ") & norm.endswith("s"), cut("s"))
-        .when(tag.isin("VBD", "VBN") & norm.endswith("ed"), cut("ed"))
-        .when((tag == "VBG") & norm.endswith("ing"), cut("ing"))
+    characters keeps the norm.
+
+    The rules only choose how much to cut. Cutting stands there once, which keeps the code that
+    Spark generates for a token small enough to be compiled.
+    """
+    es = functools.reduce(Column.__or__, [norm.endswith(s) for s in ("ches", "shes", "xes", "ses", "zes")])
+    ies = (tag == "NNS") & norm.endswith("ies")
+    cut = (
+        F.when(ies, 3)
+        .when((tag == "NNS") & es, 2)
+        .when(tag.isin("NNS", "VBZ") & norm.endswith("s"), 1)
+        .when(tag.isin("VBD", "VBN") & norm.endswith("ed"), 2)
+        .when((tag == "VBG") & norm.endswith("ing"), 3)
     )
-    return F.when(candidate.isNotNull() & (F.length(candidate) >= 2), candidate).otherwise(norm)
+    base = F.concat(F.left(norm, F.length(norm) - cut), F.when(ies, "y").otherwise(""))
+    return F.when(F.length(base) >= 2, base).otherwise(norm)
 
 
 def lemmas(tagged_tokens: DataFrame, word_forms: DataFrame) -> DataFrame:
@@ -111,29 +113,25 @@ def entity_mentions(tagged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     m = tagged.where(F.col("match_start").isNotNull() & ~F.col("entity").isin(*NON_MENTION))
     g = m.groupBy("doc_id", "sent_num", "match_start", "entity", *keep).agg(
         F.min("tok_idx").alias("start_idx"), F.max("tok_idx").alias("end_idx"),
-        F.array_sort(F.collect_list(F.struct("tok_idx", "word"))).alias("_w"),
+        F.sort_array(F.collect_list(F.struct("tok_idx", "word"))).alias("_w"),
     )
-    mention = F.array_join(F.transform("_w", lambda x: x["word"]), " ")
+    mention = F.array_join("_w.word", " ")
     return g.select(
         "doc_id", "sent_num", F.col("start_idx").cast("int"), F.col("end_idx").cast("int"),
         "entity", mention.alias("mention"), F.lower(mention).alias("norm"), *keep,
     )
 
 
-def _field(name: str):
-    return lambda x: x[name]
-
-
 def annotation_arrays(annotated: DataFrame) -> DataFrame:
     """Per sentence, its text and the ordered arrays of words, tags, lemmas and entity tags.
 
     ``annotated`` has the sentence's text in ``sentence``, at its first token at least.
     """
     out = annotated.groupBy("doc_id", "sent_num").agg(
-        F.max("sentence").alias("sen"), F.array_sort(F.collect_list(F.struct("tok_idx", "word", "tag", "lemma", "entity"))).alias("_a"))
+        F.max("sentence").alias("sen"), F.sort_array(F.collect_list(F.struct("tok_idx", "word", "tag", "lemma", "entity"))).alias("_a"))
     return out.select(
         "doc_id", "sent_num", "sen",
-        *[F.transform("_a", _field(f)).alias(name)
+        *[F.col(f"_a.{f}").alias(name)
           for f, name in (("word", "words"), ("tag", "pos_tags"), ("lemma", "lemmas"), ("entity", "ners"))],
     )
 

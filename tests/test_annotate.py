@@ -2,6 +2,7 @@
 
 import datetime
 import itertools
+import re
 from collections import defaultdict
 
 import pytest
@@ -47,6 +48,18 @@ def test_entities(annotated):
     assert mentions == {(11, 6, 6, "tolvane"), (11, 9, 10, "tolvane glassworks"), (11, 11, 11, "lane"), (12, 1, 1, "ostrey")}
 
 
+def test_code_for_a_token_is_compiled(spark, annotated, capsys):
+    # Java only interprets methods of more than 8000 bytes, which takes many times as long.
+    forms = spark.createDataFrame([("geese", "NNS", "goose")], "word string, tag string, lemma string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan shows its code before it runs
+    try:
+        ann.lemmas(annotated[3], forms).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_token_at_a_position(spark, annotated):
     sentences, _, lexicon, _ = annotated
     forms = spark.createDataFrame([("geese", "NNS", "goose")], "word string, tag string, lemma string")
