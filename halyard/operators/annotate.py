@@ -80,26 +80,29 @@ def entity_tags(tokens: DataFrame, gazetteer: DataFrame, longest: int) -> DataFr
     one that starts first, then the first entity name. Others: only digits NUMBER, a month
     name DATE, else O.
 
-    The token rows stay one stream: the words ahead come from a window over the sentence, the
-    phrases of each length from a broadcast lookup, and the covering phrase from the same
-    window again.
+    The token rows stay one stream: the words ahead come from a window over the sentence and the
+    phrases of each length from a broadcast lookup. Only the longest phrase that begins at a
+    token matters, so a token looks back at one phrase for each of the few tokens before it.
     """
     sentence = Window.partitionBy("doc_id", "sent_num").orderBy("tok_idx")
     t = tokens.withColumns({f"_n{j}": F.lead("norm", j).over(sentence) for j in range(1, longest)})
-    covering = []
+    begins = []
     for n in range(longest, 0, -1):
         phrases = gazetteer.where(F.col("n_tok") == n).groupBy(F.col("key").alias("_key")).agg(F.min("entity").alias(f"_e{n}"))
         norms = [F.col("norm"), *[F.col(f"_n{j}") for j in range(1, n)]]
         t = t.join(small_side(phrases), F.when(norms[-1].isNotNull(), F.concat_ws(" ", *norms)) == F.col("_key"), "left").drop("_key")
-        start = F.when(F.col(f"_e{n}").isNotNull(), F.struct(F.col("tok_idx").alias("start"), F.col(f"_e{n}").alias("entity")))
-        covering.append(F.first(start, ignorenulls=True).over(sentence.rowsBetween(1 - n, 0)))
+        begins.append(F.when(F.col(f"_e{n}").isNotNull(), F.struct(
+            F.lit(n).alias("n_tok"), (-F.col("tok_idx")).alias("before"), F.col(f"_e{n}").alias("entity"))))
+    t = t.select(*tokens.columns, F.coalesce(*begins).alias("_p0"))
+    t = t.withColumns({f"_p{j}": F.lag("_p0", j).over(sentence) for j in range(1, longest)})
+    covering = [F.when(F.col(f"_p{j}.n_tok") > j, F.col(f"_p{j}")) for j in range(longest)]
     fallback = (
         F.when(F.col("word").rlike(r"^\p{Nd}+$"), F.lit("NUMBER"))
         .when(F.lower(F.col("word")).isin(*MONTHS), F.lit("DATE"))
         .otherwise(F.lit("O"))
     )
-    return t.withColumn("_match", F.coalesce(*covering)).select(
-        *tokens.columns, F.coalesce("_match.entity", fallback).alias("entity"), F.col("_match.start").alias("match_start"))
+    return t.withColumn("_match", F.greatest(*covering) if longest > 1 else covering[0]).select(
+        *tokens.columns, F.coalesce("_match.entity", fallback).alias("entity"), (-F.col("_match.before")).alias("match_start"))
 
 
 NON_MENTION = ("NUMBER", "DATE", "O")

@@ -48,6 +48,19 @@ def test_entities(annotated):
     assert mentions == {(11, 6, 6, "tolvane"), (11, 9, 10, "tolvane glassworks"), (11, 11, 11, "lane"), (12, 1, 1, "ostrey")}
 
 
+def test_phrases_equal_listed_ones(spark):
+    # Made up for the test: every phrase of up to three words over two letters, some with an entity.
+    names = {" ".join(w): "ABC"[i % 3] for n in (1, 2, 3) for i, w in enumerate(itertools.product("xy", repeat=n)) if (i + n) % 3 == 0}
+    gaz = spark.createDataFrame([(k, k.count(" ") + 1, e) for k, e in names.items()], "key string, n_tok int, entity string")
+    sentences = [" ".join(w) for w in itertools.product("xyz", repeat=5)]
+    tokens = seg.token_rows(spark.createDataFrame([(i, 1, s) for i, s in enumerate(sentences)], "doc_id int, sent_num int, sentence string"))
+    for r in ann.entity_tags(tokens, gaz, 3).collect():
+        words = sentences[r.doc_id].split()
+        covering = [(-n, start, names[p]) for n in (1, 2, 3) for start in range(max(1, r.tok_idx - n + 1), r.tok_idx + 1)
+                    if (p := " ".join(words[start - 1:start - 1 + n])) in names and start - 1 + n <= 5]
+        assert (r.match_start, r.entity) == (min(covering)[1:] if covering else (None, "O")), (words, r.tok_idx)
+
+
 def test_code_for_a_token_is_compiled(spark, annotated, capsys):
     # Java only interprets methods of more than 8000 bytes, which takes many times as long.
     forms = spark.createDataFrame([("geese", "NNS", "goose")], "word string, tag string, lemma string")
