@@ -128,11 +128,11 @@ def entity_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tagged = _entity_tagged(spark, data_dir)
     mentions = tagged.withColumn("_m", F.when(~F.col("entity").isin(*ann.NON_MENTION), F.col("match_start")))
-    phrase = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("tok_idx", "word"))), lambda x: x["word"]), " ")
+    phrase = F.array_join(F.sort_array(F.collect_list(F.struct("tok_idx", "word")))["word"], " ")
     phrases = mentions.groupBy("doc_id", "sent_num", "_m", F.when(F.col("_m").isNotNull(), F.col("entity")).alias("entity")).agg(
         F.lower(phrase).alias("norm"))
     named = F.collect_set(F.when(F.col("_m").isNotNull(), F.struct("norm", "entity")))
-    sentences = materialize(spark, phrases.groupBy("doc_id", "sent_num").agg(F.array_sort(named).alias("names")), "sentence-entities")
+    sentences = materialize(spark, phrases.groupBy("doc_id", "sent_num").agg(F.sort_array(named).alias("names")), "sentence-entities")
 
     seen = sentences.select(F.explode("names").alias("name")).groupBy("name").agg(F.count(F.lit(1)).alias("n"))
     others = F.flatten(F.transform("names", lambda a, i: F.transform(
