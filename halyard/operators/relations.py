@@ -97,7 +97,7 @@ def span_heads(spans: DataFrame, tagged: DataFrame) -> DataFrame:
     becomes one row with its words and heads, which its spans then look into.
     """
     token = F.struct("tok_idx", "word", F.col("head.tok_idx").alias("head"))
-    sentences = with_heads(tagged).groupBy(*SENT).agg(F.array_sort(F.collect_list(token)).alias("_t"))
+    sentences = with_heads(tagged).groupBy(*SENT).agg(F.sort_array(F.collect_list(token)).alias("_t"))
     s = spans.join(sentences, SENT, "left")
     start, end = F.col("span_start"), F.col("span_end")
     valid = F.coalesce((end > start) & (start >= 0) & (end <= F.size("_t")), F.lit(False))
