@@ -32,9 +32,10 @@ DOCS = {
 }
 
 
-def test_summaries_equal_all_choices(spark):
+@pytest.mark.parametrize("common_words", [0, 3, 1000])
+def test_summaries_equal_all_choices(spark, common_words):
     docs = spark.createDataFrame([*DOCS.items(), (5, " "), (6, None), (7, "")], "doc_id long, text string").repartition(3)
-    found = {r["doc_id"]: r for r in summarize(spark, docs, 9).collect()}
+    found = {r["doc_id"]: r for r in summarize(spark, docs, 9, common_words).collect()}
     assert set(found) == set(DOCS)
     sentences = {k: re.findall(r"[^.!?]+[.!?]", t) for k, t in DOCS.items()}
     norms = {k: [tuple(re.findall(r"\w+|[.!?]", s.lower())) for s in ss] for k, ss in sentences.items()}
@@ -54,6 +55,21 @@ def test_summaries_equal_all_choices(spark):
         assert r["share"] == (pytest.approx(best / total) if total else None)
 
 
+def test_only_rare_words_are_shuffled(spark):
+    docs = spark.createDataFrame([*DOCS.items()], "doc_id long, text string")
+    plan = summarize(spark, docs, 9)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 1 and "LeftAnti" in plan
+
+
+def test_summaries_of_no_documents_and_long_words(spark):
+    docs = spark.createDataFrame([(1, None), (2, " ")], "doc_id long, text string")
+    assert summarize(spark, docs, 9).collect() == []
+    long = "x" * 1000
+    docs = spark.createDataFrame([(1, f"{long} b. {long}."), (2, "c.")], "doc_id long, text string")
+    found = {r["doc_id"]: r["value"] for r in summarize(spark, docs, 9).collect()}
+    assert found == pytest.approx({1: 5 * math.log(2), 2: math.log(2)})
+
+
 def test_summaries_of_odd_documents(spark, odd):
     rows = text.document_summaries(spark, odd).collect()
     assert len({r["doc_id"] for r in rows}) == len(rows) == text.doc_sentiment_mean(spark, odd).count()
