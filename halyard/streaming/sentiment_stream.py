@@ -25,7 +25,7 @@ from halyard.operators import corpus as corp
 from halyard.operators import segment as seg
 from halyard.operators import sentiment as senti
 from halyard.operators.lexicon import normalize_lexicon
-from halyard.session import scratch_path
+from halyard.session import materialize, scratch_path
 from halyard.sources import read_table, versioned
 from halyard.streaming.arrivals import replay
 
@@ -53,16 +53,18 @@ def _process(spark: SparkSession, state_dir: str, lexicon: DataFrame, delay_hour
             state = versioned.read_version(spark, state_dir, previous)
             earlier_max = state.where(F.col("doc_id").isNull()).agg(F.max("published_at")).first()[0]
             kept = state.where(F.col("doc_id").isNotNull()).select(*KEPT_COLUMNS)
-        rows = batch.select(*corp.DELIVERY_COLUMNS).distinct()
+        # Repeats change neither the watermark nor the current rows.
+        rows = batch.select(*corp.DELIVERY_COLUMNS)
         marked = corp.mark_late(rows, delay_hours, earlier_max=earlier_max)
-        on_time = marked.where(~F.col("late")).select(*corp.DELIVERY_COLUMNS)
+        on_time = materialize(spark, marked.where(~F.col("late")).select(*corp.DELIVERY_COLUMNS), "on-time-deliveries")
         fresh = corp.current_documents(on_time).select(*corp.DELIVERY_COLUMNS)
         scored = _score(spark, fresh, lexicon).select(*KEPT_COLUMNS)
         merged = scored if kept is None else scored.unionByName(kept)
         best = merged.groupBy("doc_id").agg(F.max(F.struct(
             "revision", "fetched_at", "text", "feed", "lang", "published_at", "sentiment_avg")).alias("w"))
         best = best.select("doc_id", *[F.col(f"w.{c}").alias(c) for c in KEPT_COLUMNS if c != "doc_id"])
-        batch_max = rows.agg(F.max("published_at")).first()[0]
+        # A late row is older than an earlier one, so the greatest time is never lost with it.
+        batch_max = on_time.agg(F.max("published_at")).first()[0]
         new_max = max([t for t in (earlier_max, batch_max) if t is not None], default=None)
         marker = spark.createDataFrame([(new_max,)], "published_at timestamp").select(
             *[(F.col("published_at") if c == "published_at" else F.lit(None)).cast(best.schema[c].dataType).alias(c)
