@@ -76,10 +76,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return classify_checked(checked_lines(lines))
 
 
-def classify_checked(checked: DataFrame) -> DataFrame:
+def classify_checked(checked: DataFrame, widths: DataFrame | None = None) -> DataFrame:
     """``classify_lines`` from the output of ``checked_lines`` (for example a stored copy,
-    so that the lines are parsed once for both the widths and the final check)."""
-    widths = small_side(dataset_widths(checked))
+    so that the lines are parsed once for both the widths and the final check).
+
+    ``widths`` is a stored copy of their ``dataset_widths``, for callers that read the
+    result several times; else each reading counts the widths again."""
+    widths = small_side(dataset_widths(checked) if widths is None else widths)
     j = checked.join(widths, "dataset", "left")
     reason = F.coalesce(
         F.col("_fail"), F.when(F.col("n_fields") != F.col("width"), F.lit("width")))
